@@ -69,7 +69,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(table))
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """A table by name; fact tables come back in the declared column order
+        (Spark lists a partition column last)."""
+        df = self.spark.table(self.name(table))
+        if set(FACT_COLUMNS) <= set(df.columns):
+            return df.select(FACT_COLUMNS)
+        return df
 
     # fact table ----------------------------------------------------------
 
