@@ -151,3 +151,53 @@ def mart_table(rows: DataFrame, mart: str) -> DataFrame:
     return picked.select(
         [key_col.alias(key)] + [F.col(f.name).cast(f.dataType) for f in schema.fields[1:]]
     )
+
+
+CUBE_KEYS = ["order_date", "category", "store_id", "payment_method"]
+_CUBE_SUMS = {
+    "order_count": None,
+    "total_quantity": "quantity",
+    "gross_sales": "gross_sales",
+    "total_discount": "discount_amount",
+    "net_sales": "net_sales",
+}
+
+
+def sales_cube(rows: DataFrame) -> DataFrame:
+    """Exact sums at (order_date, category, store_id, payment_method) grain.
+
+    Every mart is a roll-up of this cube. Its size is bounded by days x
+    categories x stores x payment methods, not by the number of orders, so it
+    is the state a load keeps between batches instead of rescanning history.
+    """
+    return rows.groupBy(*CUBE_KEYS).agg(
+        F.count("*").cast("bigint").alias("order_count"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("gross_sales").alias("gross_sales"),
+        F.sum("discount_amount").alias("total_discount"),
+        F.sum("net_sales").alias("net_sales"),
+    )
+
+
+def merge_cubes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The cube of the union of two row sets, from their two cubes."""
+    money = ["gross_sales", "total_discount", "net_sales"]
+    both = left.unionByName(right)
+    return both.groupBy(*CUBE_KEYS).agg(
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+        *[F.sum(c).cast(left.schema[c].dataType).alias(c) for c in money],
+    )
+
+
+def mart_from_cube(cube: DataFrame, mart: str) -> DataFrame:
+    """One mart, in its table shape, rolled up from the cube."""
+    table, key, schema = MARTS[mart]
+    agg = cube.groupBy(key).agg(
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+        money_sum("gross_sales").alias("gross_sales"),
+        money_sum("total_discount").alias("total_discount"),
+        money_sum("net_sales").alias("net_sales"),
+    )
+    return agg.select([F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -106,25 +106,29 @@ class Warehouse:
         try:
             count = conformed.count()
             if count:
-                (
-                    conformed.repartitionByRange(PARTITION_COLUMN, *CLUSTER_COLUMNS)
-                    .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
-                    .select(FACT_COLUMNS)
-                    .write.mode("append")
-                    .format("parquet")
-                    .partitionBy(PARTITION_COLUMN)
-                    .saveAsTable(self.name(table))
-                )
+                self._write_clustered(conformed, table)
             return count
         finally:
             conformed.unpersist()
 
     def append_fact(self, rows: DataFrame, table: str = FACT_TABLE) -> None:
         """Append conformed rows to the fact table, laid out like the migration."""
+        self._write_clustered(conform(rows, FACT, table), table)
+
+    def _write_clustered(self, rows: DataFrame, table: str) -> None:
+        """Append rows partitioned by day and sorted by the cluster columns.
+
+        Range partitioning on (order_date, category, store_id) gives each task a
+        sorted slice, so a very large day is split across tasks instead of
+        landing in one. The task count is given explicitly (the session's
+        shuffle partitions): adaptive coalescing would otherwise merge a small
+        write into a single task that creates every daily file one by one.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            conform(rows, FACT, table)
-            .hint("rebalance", PARTITION_COLUMN)
+            rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS)
             .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
+            .select(FACT_COLUMNS)
             .write.mode("append")
             .format("parquet")
             .partitionBy(PARTITION_COLUMN)
@@ -199,6 +203,24 @@ class Warehouse:
         finally:
             rows.unpersist()
 
+    def replace_marts_from_cube(self, cube: DataFrame) -> dict:
+        """Replace the four marts with roll-ups of a sales cube (see ``marts.sales_cube``).
+
+        The cube must describe the whole fact table. An empty cube (an empty fact
+        table) leaves every mart's old contents in place.
+        """
+        if cube.isEmpty():
+            return {MARTS[m][0]: 0 for m in MARTS}
+
+        def write(mart: str) -> None:
+            table, _key, schema = MARTS[mart]
+            out = conform(mart_ops.mart_from_cube(cube, mart), schema, table).coalesce(1)
+            out.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+
+        with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+            list(pool.map(write, MARTS))
+        return {MARTS[m][0]: None for m in MARTS}
+
     def replace_daily_dates(self, refreshed: DataFrame) -> None:
         """Replace only the given dates' rows of the daily mart, keeping all others.
 

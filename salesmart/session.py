@@ -57,6 +57,8 @@ def work_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
