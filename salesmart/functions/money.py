@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import MEASURE
 
-# decimal(1,0) one: keeps 1 - discount at decimal(10,6) so that
-# int * decimal(16,4) * decimal(10,6) is exactly decimal(38,10).
-_ONE = F.lit(Decimal(1))
+
+def _one() -> Column:
+    """decimal(1,0) one: keeps 1 - discount at decimal(10,6), so that
+    int * decimal(16,4) * decimal(10,6) is exactly decimal(38,10)."""
+    return F.lit(Decimal(1))
 
 
 def _cents(x: Column) -> Column:
@@ -31,4 +33,4 @@ def discount_amount(quantity: Column, unit_price: Column, discount: Column) -> C
 
 
 def net_sales(quantity: Column, unit_price: Column, discount: Column) -> Column:
-    return _cents(quantity * unit_price * (_ONE - discount))
+    return _cents(quantity * unit_price * (_one() - discount))
