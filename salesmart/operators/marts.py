@@ -153,51 +153,66 @@ def mart_table(rows: DataFrame, mart: str) -> DataFrame:
     )
 
 
-CUBE_KEYS = ["order_date", "category", "store_id", "payment_method"]
-_CUBE_SUMS = {
-    "order_count": None,
-    "total_quantity": "quantity",
-    "gross_sales": "gross_sales",
-    "total_discount": "discount_amount",
-    "net_sales": "net_sales",
-}
+STATE_COLUMNS = ["mart", "key_value", "order_count", "total_quantity", "gross_sales", "total_discount", "net_sales"]
 
 
-def sales_cube(rows: DataFrame) -> DataFrame:
-    """Exact sums at (order_date, category, store_id, payment_method) grain.
+def mart_state(rows: DataFrame) -> DataFrame:
+    """The four marts' exact, unrounded sums in one long table (one grouping-sets scan).
 
-    Every mart is a roll-up of this cube. Its size is bounded by days x
-    categories x stores x payment methods, not by the number of orders, so it
-    is the state a load keeps between batches instead of rescanning history.
+    Its size is the number of days plus categories, stores and payment methods,
+    independent of the number of orders, so a load can keep it between batches
+    and advance it with each append instead of rescanning the fact table.
     """
-    return rows.groupBy(*CUBE_KEYS).agg(
+    keys = ["order_date", "category", "store_id", "payment_method"]
+    agg = rows.groupingSets([[k] for k in keys], *keys).agg(
+        F.grouping_id().alias("_gid"),
         F.count("*").cast("bigint").alias("order_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum("gross_sales").alias("gross_sales"),
-        F.sum("discount_amount").alias("total_discount"),
-        F.sum("net_sales").alias("net_sales"),
+        F.sum("gross_sales").cast("decimal(38,9)").alias("gross_sales"),
+        F.sum("discount_amount").cast("decimal(38,9)").alias("total_discount"),
+        F.sum("net_sales").cast("decimal(38,9)").alias("net_sales"),
     )
+    mart = (
+        F.when(F.col("_gid") == 0b0111, "daily")
+        .when(F.col("_gid") == 0b1011, "category")
+        .when(F.col("_gid") == 0b1101, "store")
+        .otherwise("payment")
+    )
+    key_value = (
+        F.when(F.col("_gid") == 0b0111, F.date_format("order_date", "yyyy-MM-dd"))
+        .when(F.col("_gid") == 0b1011, F.col("category"))
+        .when(F.col("_gid") == 0b1101, F.col("store_id"))
+        .otherwise(F.col("payment_method"))
+    )
+    return agg.select(mart.alias("mart"), key_value.alias("key_value"), *STATE_COLUMNS[2:])
 
 
-def merge_cubes(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The cube of the union of two row sets, from their two cubes."""
-    money = ["gross_sales", "total_discount", "net_sales"]
-    both = left.unionByName(right)
-    return both.groupBy(*CUBE_KEYS).agg(
-        F.sum("order_count").cast("bigint").alias("order_count"),
-        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-        *[F.sum(c).cast(left.schema[c].dataType).alias(c) for c in money],
+def merge_mart_states(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The mart state of the union of two row sets, from their two states."""
+    return (
+        left.unionByName(right)
+        .groupBy("mart", "key_value")
+        .agg(
+            F.sum("order_count").cast("bigint").alias("order_count"),
+            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+            *[F.sum(c).cast("decimal(38,9)").alias(c) for c in ("gross_sales", "total_discount", "net_sales")],
+        )
     )
 
 
-def mart_from_cube(cube: DataFrame, mart: str) -> DataFrame:
-    """One mart, in its table shape, rolled up from the cube."""
-    table, key, schema = MARTS[mart]
-    agg = cube.groupBy(key).agg(
-        F.sum("order_count").cast("bigint").alias("order_count"),
-        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-        money_sum("gross_sales").alias("gross_sales"),
-        money_sum("total_discount").alias("total_discount"),
-        money_sum("net_sales").alias("net_sales"),
+def mart_from_state(state: DataFrame, mart: str) -> DataFrame:
+    """One mart, in its table shape, from a mart state (sums rounded half up to cents)."""
+    _table, key, schema = MARTS[mart]
+    picked = state.where(F.col("mart") == mart)
+    key_col = F.to_date("key_value") if key == "order_date" else F.col("key_value")
+    cols = {
+        "order_count": F.col("order_count"),
+        "total_quantity": F.col("total_quantity"),
+        "gross_sales": F.round("gross_sales", 2),
+        "total_discount": F.round("total_discount", 2),
+        "net_sales": F.round("net_sales", 2),
+    }
+    return picked.select(
+        [key_col.cast(schema.fields[0].dataType).alias(key)]
+        + [cols[f.name].cast(f.dataType).alias(f.name) for f in schema.fields[1:]]
     )
-    return agg.select([F.col(f.name).cast(f.dataType) for f in schema.fields])

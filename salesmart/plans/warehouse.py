@@ -203,18 +203,18 @@ class Warehouse:
         finally:
             rows.unpersist()
 
-    def replace_marts_from_cube(self, cube: DataFrame) -> dict:
-        """Replace the four marts with roll-ups of a sales cube (see ``marts.sales_cube``).
+    def replace_marts_from_state(self, state: DataFrame, fact_rows: int) -> dict:
+        """Replace the four marts from a mart state (see ``marts.mart_state``).
 
-        The cube must describe the whole fact table. An empty cube (an empty fact
-        table) leaves every mart's old contents in place.
+        The state must describe the whole fact table, which has ``fact_rows``
+        rows. An empty fact table leaves every mart's old contents in place.
         """
-        if cube.isEmpty():
+        if not fact_rows:
             return {MARTS[m][0]: 0 for m in MARTS}
 
         def write(mart: str) -> None:
             table, _key, schema = MARTS[mart]
-            out = conform(mart_ops.mart_from_cube(cube, mart), schema, table).coalesce(1)
+            out = conform(mart_ops.mart_from_state(state, mart), schema, table).coalesce(1)
             out.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
 
         with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:

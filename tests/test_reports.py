@@ -63,12 +63,12 @@ def test_mart_rows_match_single_marts_and_totals(clean_fact):
     assert len(check) == 4 and all(r["consistent"] for r in check)
 
 
-def test_cube_rollups_equal_direct_marts(clean_fact):
+def test_merged_mart_states_equal_direct_marts(clean_fact):
     half = clean_fact.where("order_id <= 3")
     rest = clean_fact.where("order_id > 3")
-    cube = marts.merge_cubes(marts.sales_cube(half), marts.sales_cube(rest))
+    state = marts.merge_mart_states(marts.mart_state(half), marts.mart_state(rest))
     for mart, build in marts.MART_BUILDERS.items():
-        assert sorted(marts.mart_from_cube(cube, mart).collect()) == sorted(build(clean_fact).collect())
+        assert sorted(marts.mart_from_state(state, mart).collect()) == sorted(build(clean_fact).collect())
 
 
 def test_fact_duplicate_keys_and_verification(spark, clean_fact):
