@@ -10,6 +10,7 @@ as a table property and checked before every load.
 from __future__ import annotations
 
 import hashlib
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from salesmart.schemas import (
 )
 from salesmart.session import work_dir
 
+log = logging.getLogger("salesmart")
+
 CLUSTER_PROPERTY = "salesmart.cluster_columns"
 FACT_TABLE = "order_fact"
 AUDIT_TABLE = "load_audit"
@@ -96,10 +99,17 @@ class Warehouse:
         Returns the rows copied (0 when the target already existed) and the layout.
         """
         if self.exists(table):
-            return {"table": self.name(table), "rows_copied": 0, "created": False, **self.layout(table)}
+            result = {"table": self.name(table), "rows_copied": 0, "created": False, **self.layout(table)}
+            log.info("migration target %s exists; left untouched", self.name(table))
+            return result
         self.create_fact_table(table)
         rows = self._write_fact(source, table)
-        return {"table": self.name(table), "rows_copied": rows, "created": True, **self.layout(table)}
+        result = {"table": self.name(table), "rows_copied": rows, "created": True, **self.layout(table)}
+        log.info(
+            "copied %d rows into %s, partitioned by %s, clustered by %s",
+            rows, self.name(table), result["partition_columns"], result["cluster_columns"],
+        )
+        return result
 
     def _write_fact(self, rows: DataFrame, table: str) -> int:
         conformed = conform(rows, FACT, table).persist()
@@ -167,7 +177,9 @@ class Warehouse:
             F.count("*").cast("bigint").alias("row_count"),
             F.count_distinct(F.col("_metadata.file_path")).cast("bigint").alias("file_count"),
         )
-        return per_day, df.count()
+        total = df.count()
+        log.info("%s holds %d rows", self.name(table), total)
+        return per_day, total
 
     # marts ----------------------------------------------------------------
 
@@ -221,6 +233,13 @@ class Warehouse:
             list(pool.map(write, MARTS))
         return {MARTS[m][0]: None for m in MARTS}
 
+    def write_mart(self, mart: str, rows: DataFrame) -> None:
+        """Replace one mart table with ``rows`` (held to its schema); empty rows keep it."""
+        table, _key, schema = MARTS[mart]
+        if rows.isEmpty():
+            return
+        conform(rows, schema, table).coalesce(1).write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+
     def replace_daily_dates(self, refreshed: DataFrame) -> None:
         """Replace only the given dates' rows of the daily mart, keeping all others.
 

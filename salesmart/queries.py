@@ -120,7 +120,17 @@ def load_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).refreshed_daily_rows(_fact(spark, data_dir))
+    """Recompute the daily mart only for the dates the load appended to.
+
+    The daily mart of order_fact is stored first; then only the touched dates'
+    rows are replaced in it. Returns the refreshed rows.
+    """
+    fact = _fact(spark, data_dir)
+    refreshed = _plan(spark, data_dir).refreshed_daily_rows(fact).checkpoint(eager=True)
+    wh = Warehouse.for_label(spark, f"{data_dir}/daily-refresh/{uuid.uuid4().hex}")
+    wh.write_mart("daily", marts.daily_sales(fact))
+    wh.replace_daily_dates(refreshed)
+    return refreshed
 
 
 def source_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import CLEAN, DIRTY, fact_df, fact_row, feed_df, feed_rows
 
@@ -94,3 +95,31 @@ def test_migration_layout_pruning_and_pushdown(spark):
     assert "PartitionFilters: [isnotnull(order_date" in day_plan and "2025-01-02" in day_plan
     cat_plan = reports.cluster_filter_sum(wh.table(FACT_TABLE), "Books")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Books)]" in cat_plan
+
+
+def test_nonconforming_write_fails_and_writes_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.conform import conform
+    from salesmart.schemas import FACT
+
+    wh = fresh(spark, [fact_row(1, "2025-01-01")])
+    bad = fact_df(spark, [fact_row(2, "2025-01-02"), fact_row(3, "2025-01-03")]).withColumn(
+        "category", F.when(F.col("order_id") == 3, F.lit(None)).otherwise(F.col("category"))
+    )
+    with pytest.raises(Exception):
+        wh.append_fact(bad)
+    assert wh.table(FACT_TABLE).count() == 1
+    assert conform(fact_df(spark, [fact_row(4, "2025-01-04")]), FACT).count() == 1
+
+
+def test_daily_mart_replaces_only_touched_dates(spark):
+    from salesmart.operators import marts as mart_ops
+
+    wh = fresh(spark, [fact_row(1, "2025-01-01"), fact_row(2, "2025-01-02")])
+    fact = wh.table(FACT_TABLE)
+    wh.write_mart("daily", mart_ops.daily_sales(fact))
+    after = fact.unionByName(fact_df(spark, [fact_row(3, "2025-01-02"), fact_row(4, "2025-01-05")]))
+    touched = mart_ops.daily_sales(after.where(F.col("order_date") >= "2025-01-02"))
+    wh.replace_daily_dates(touched)
+    assert sorted(wh.table("daily_sales").collect()) == sorted(mart_ops.daily_sales(after).collect())
