@@ -58,14 +58,24 @@ class SequentialLoadPlan:
 
     enriched: DataFrame  # enriched lines plus load_order
     reports: DataFrame  # batch_quality_report plus load_order
+    typed: DataFrame | None = None  # the typed lines, when kept for reuse
 
     @classmethod
-    def from_feed(cls, feed: DataFrame) -> "SequentialLoadPlan":
+    def from_feed(cls, feed: DataFrame, keep_lines: bool = False) -> "SequentialLoadPlan":
+        """Plan over a raw feed. With ``keep_lines`` the typed lines are persisted,
+        so the reports and the appended lines share one pass over the feed (call
+        ``release`` afterwards)."""
         order = batch_order(feed)
         typed = normalize.normalize_types(feed)
+        if keep_lines:
+            typed = typed.persist()
         enriched = enrich_ops.enrich(typed).join(order.select("batch_id", "load_order"), "batch_id")
         reports = quality.batch_quality_report(typed).join(order.select("batch_id", "load_order"), "batch_id")
-        return cls(enriched, reports)
+        return cls(enriched, reports, typed if keep_lines else None)
+
+    def release(self) -> None:
+        if self.typed is not None:
+            self.typed.unpersist()
 
     def passing_lines(self) -> DataFrame:
         return quality.admit_passing_batches(self.enriched, self.reports)
