@@ -18,6 +18,7 @@ ALIASES = {
     "crash_recovery_load": "sales_load_job",
     "streaming_order_load": "sales_load_job",
     "streaming_batch_quality": "batch_quality_report",
+    "csv_scan": "normalize_types",
 }
 
 

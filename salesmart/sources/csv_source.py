@@ -29,22 +29,36 @@ def resolve_source(uri: str, kind: str | None) -> str:
     return uri
 
 
-def read_order_csv(spark: SparkSession, uri: str, infer_types: bool = False) -> DataFrame:
-    """Read one extract (a file, folder or glob) into the ten order columns as text.
+def read_order_csv(
+    spark: SparkSession,
+    uri: str,
+    infer_types: bool = False,
+    null_value: str | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Read extracts (a file, folder or glob) into the ten order columns as text.
 
     A missing location raises Spark's AnalysisException. With ``infer_types`` the
-    reader samples the file for types first (slower: an extra pass).
+    reader samples the files for types first (slower: an extra pass). By default
+    an empty field reads as null; with ``null_value`` only that marker does, and
+    a quoted empty field stays a blank string. ``keep`` names extra columns to
+    carry through as text (for example a line number written by the extractor).
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", infer_types)
         .option("mode", "PERMISSIVE")
-        .csv(uri)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
-    missing = [c for c in ORDER_COLUMNS if c not in df.columns]
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value).option("emptyValue", "")
+    df = reader.csv(uri)
+    missing = [c for c in list(ORDER_COLUMNS) + list(keep) if c not in df.columns]
     if missing:
         raise UnsupportedSource(f"{uri} lacks columns {missing}")
     return df.select(
         [F.col("order_id").try_cast("bigint").alias("order_id")]
         + [F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS[1:]]
+        + [F.col(c).cast("string").alias(c) for c in keep]
     )
