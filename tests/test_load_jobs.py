@@ -123,3 +123,31 @@ def test_daily_mart_replaces_only_touched_dates(spark):
     touched = mart_ops.daily_sales(after.where(F.col("order_date") >= "2025-01-02"))
     wh.replace_daily_dates(touched)
     assert sorted(wh.table("daily_sales").collect()) == sorted(mart_ops.daily_sales(after).collect())
+
+
+def test_warehouse_refresh_equals_line_by_line_simulation(spark, small_dir):
+    """The ungated loader against a plain Python replay of its rules on the small data."""
+    from collections import Counter
+
+    from salesmart import queries
+    from salesmart.operators import enrich, normalize
+    from salesmart.plans.load_plan import batch_order
+    from salesmart.schemas import FACT_COLUMNS
+    from salesmart.sources import tables
+
+    feed = tables.read_feed(spark, small_dir)
+    order = {r["batch_id"]: r["load_order"] for r in batch_order(feed).collect()}
+    typed = enrich.enrich(normalize.normalize_types(feed)).collect()
+    fact = [tuple(r) for r in tables.read_fact(spark, small_dir).select(FACT_COLUMNS).collect()]
+    known = {r[0] for r in fact}
+    expected = Counter(fact)
+    for batch_id in sorted(order, key=order.get):
+        batch = [r for r in typed if r["batch_id"] == batch_id]
+        new = [r for r in batch if r["order_id"] is None or r["order_id"] not in known]
+        if any(r[c] is None for r in new for c in FACT_COLUMNS):
+            continue
+        for r in new:
+            expected[tuple(r[c] for c in FACT_COLUMNS)] += 1
+        known |= {r["order_id"] for r in new}
+    got = Counter(tuple(r) for r in queries.warehouse_refresh(spark, small_dir).collect())
+    assert got == expected
