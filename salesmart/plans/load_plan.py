@@ -134,6 +134,64 @@ class SequentialLoadPlan:
         touched_old = fact.select(FACT_COLUMNS).join(dates, "order_date", "left_semi")
         return marts.daily_sales(touched_old.unionByName(appended))
 
+    def ungated_outcome(self, fact: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, set]:
+        """The ungated load (no quality gate) planned set-based.
+
+        Without the gate a file may carry null or repeated ids; its new lines are
+        those whose id is null or neither in ``fact`` nor appended by an earlier
+        file that succeeded, and the file fails (appends nothing) when one of its
+        new lines misses a required fact column. Success therefore depends on
+        earlier files. It is resolved by iteration: assume every file succeeds,
+        compute which would fail, and repeat with that outcome until it no
+        longer changes. After round k the first k files are settled, and a
+        stable outcome is the one the file-by-file load reaches; in practice two
+        or three rounds suffice. Each round is one distributed pass; only one
+        row per file is collected.
+
+        Returns every file's new lines (with load_order and ``_broken``, true for a
+        line missing a required column) and the set of failing batch ids; the
+        failing files' lines are the ones that are not appended.
+        """
+        from salesmart.operators.conform import missing_required
+
+        spark = self.enriched.sparkSession
+        tagged = (
+            incremental.tag_known(self.enriched, fact)
+            .withColumn("_broken", missing_required())
+            .persist()
+        )
+        batches = {r["batch_id"]: r["load_order"] for r in self.reports.select("batch_id", "load_order").collect()}
+        failing: set = set()
+        rounds = max_rounds or len(batches) + 1
+        try:
+            for _ in range(rounds):
+                new = self._ungated_new_lines(spark, tagged, set(batches) - failing)
+                computed = {
+                    r["batch_id"]
+                    for r in new.groupBy("batch_id").agg(F.max("_broken").alias("b")).where("b").collect()
+                }
+                if computed == failing:
+                    break
+                failing = computed
+            return new.drop("known", "_m"), failing
+        finally:
+            tagged.unpersist(blocking=False)
+
+    @staticmethod
+    def _ungated_new_lines(spark, tagged: DataFrame, succeeding: set) -> DataFrame:
+        """Lines that are new given which files succeed: null ids always, other ids
+        unless in the fact table or in an earlier succeeding file."""
+        ok = spark.createDataFrame([(b,) for b in sorted(succeeding)], "batch_id bigint")
+        unseen = tagged.where(F.col("order_id").isNotNull() & ~F.col("known"))
+        first_success = unseen.join(ok, "batch_id", "left_semi").groupBy("order_id").agg(
+            F.min("load_order").alias("_m")
+        )
+        keyed = unseen.join(first_success, "order_id", "left").where(
+            F.col("_m").isNull() | (F.col("_m") >= F.col("load_order"))
+        )
+        unkeyed = tagged.where(F.col("order_id").isNull()).withColumn("_m", F.lit(None).cast("int"))
+        return keyed.unionByName(unkeyed)
+
     def source_mart_rows(self) -> DataFrame:
         """The four summaries straight from the gated batches, before any load."""
         return marts.mart_rows(self.passing_lines())
