@@ -86,7 +86,10 @@ class SequentialLoadPlan:
         The anti join and the per-id window share one partitioning on order_id,
         so the window adds no shuffle of its own.
         """
-        fresh = incremental.new_lines(self.passing_lines(), fact)
+        # Lines of passing files never have a null id (the report counts it as an
+        # error), so the plain anti join applies, and its order_id partitioning
+        # carries over to the window.
+        fresh = self.passing_lines().join(fact.select("order_id"), "order_id", "left_anti")
         first_batch = F.min("load_order").over(Window.partitionBy("order_id"))
         return fresh.withColumn("_first", first_batch).where(F.col("load_order") == F.col("_first")).drop("_first")
 
