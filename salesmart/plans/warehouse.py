@@ -112,14 +112,13 @@ class Warehouse:
         return result
 
     def _write_fact(self, rows: DataFrame, table: str) -> int:
-        conformed = conform(rows, FACT, table).persist()
-        try:
-            count = conformed.count()
-            if count:
-                self._write_clustered(conformed, table)
-            return count
-        finally:
-            conformed.unpersist()
+        """Write conformed rows into the new table and return how many it holds.
+
+        A null in a required column aborts the write job, which commits no file.
+        The count afterwards reads only Parquet footers.
+        """
+        self._write_clustered(conform(rows, FACT, table), table)
+        return self.table(table).count()
 
     def append_fact(self, rows: DataFrame, table: str = FACT_TABLE) -> None:
         """Append conformed rows to the fact table, laid out like the migration."""
