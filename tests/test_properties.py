@@ -79,3 +79,53 @@ def test_plan_equals_line_by_line_load(spark, batches, ids):
     total = reports.overall_summary(after).first()["net_sales"]
     for mart, build in marts.MART_BUILDERS.items():
         assert sum((x["net_sales"] for x in build(after).collect()), start=0) == (total or 0)
+
+
+ungated_line = st.tuples(
+    st.one_of(st.none(), st.integers(min_value=1, max_value=8)),
+    st.sampled_from(["2025-03-01", "2025-03-02", "bad-date"]),
+    st.sampled_from(["Books", None]),
+    st.sampled_from(["1", "2", "-1"]),
+    st.sampled_from(["10.00", "0.10"]),
+    st.sampled_from(["0", "0.25", "1.5"]),
+)
+ungated_feed = st.lists(st.lists(ungated_line, min_size=1, max_size=5), min_size=1, max_size=5)
+
+
+def build_ungated_feed(spark, batches):
+    rows = []
+    for b, lines in enumerate(batches):
+        for i, (oid, day, cat, q, p, d) in enumerate(lines):
+            rows.append((oid, day, "C1", "P1", cat, q, p, d, "S1", "Card", 200 + b, i + 1, T0 + dt.timedelta(days=b, seconds=i)))
+    return feed_df(spark, rows)
+
+
+def simulate_ungated(spark, feed, fact_ids_list):
+    """The ungated load replayed line by line: per file, new lines are null ids or
+    ids not yet known; the file appends them all unless one misses a column."""
+    from salesmart.operators import enrich
+    from salesmart.schemas import FACT_COLUMNS
+
+    lines = sorted(enrich.enrich(normalize.normalize_types(feed)).collect(), key=lambda r: (r["batch_id"], r["line_no"]))
+    known = set(fact_ids_list)
+    appended, failing = Counter(), set()
+    for b in sorted({r["batch_id"] for r in lines}):
+        new = [r for r in lines if r["batch_id"] == b and (r["order_id"] is None or r["order_id"] not in known)]
+        if any(r[c] is None for r in new for c in FACT_COLUMNS):
+            failing.add(b)
+            continue
+        appended.update((r["batch_id"], r["line_no"]) for r in new)
+        known |= {r["order_id"] for r in new if r["order_id"] is not None}
+    return appended, failing
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batches=ungated_feed, ids=st.lists(st.integers(min_value=1, max_value=8), max_size=3))
+def test_ungated_plan_equals_line_by_line_load(spark, batches, ids):
+    feed = build_ungated_feed(spark, batches)
+    fact = fact_df(spark, [fact_row(i, "2025-02-01") for i in ids])
+    new, failing = SequentialLoadPlan.from_feed(feed).ungated_outcome(fact)
+    got = Counter((r["batch_id"], r["line_no"]) for r in new.collect() if r["batch_id"] not in failing)
+    expected, expected_failing = simulate_ungated(spark, feed, ids)
+    assert failing == expected_failing
+    assert got == expected
