@@ -151,3 +151,24 @@ def test_warehouse_refresh_equals_line_by_line_simulation(spark, small_dir):
         known |= {r["order_id"] for r in new}
     got = Counter(tuple(r) for r in queries.warehouse_refresh(spark, small_dir).collect())
     assert got == expected
+
+
+def test_empty_mart_results_keep_old_contents(spark):
+    from salesmart.operators import marts as mart_ops
+
+    wh = fresh(spark, [fact_row(1, "2025-01-01"), fact_row(2, "2025-01-02")])
+    wh.replace_marts(FACT_TABLE)
+    before = sorted(wh.table("store_sales").collect())
+    wh.write_mart("store", mart_ops.store_sales(fact_df(spark)))
+    assert sorted(wh.table("store_sales").collect()) == before
+    wh.replace_marts_from_state(mart_ops.mart_state(fact_df(spark)), 0)
+    assert sorted(wh.table("store_sales").collect()) == before
+    assert len(before) == 1
+
+
+def test_four_marts_from_one_scan(spark):
+    from salesmart.operators import marts as mart_ops
+
+    wh = fresh(spark, [fact_row(1, "2025-01-01")])
+    plan = mart_ops.mart_rows(wh.table(FACT_TABLE))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Expand" in plan
