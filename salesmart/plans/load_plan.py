@@ -195,6 +195,35 @@ class SequentialLoadPlan:
         unkeyed = tagged.where(F.col("order_id").isNull()).withColumn("_m", F.lit(None).cast("int"))
         return keyed.unionByName(unkeyed)
 
+    def ungated_report(self, fact: DataFrame, fact_rows: int) -> DataFrame:
+        """Per file, what the ungated load would do, without writing: its lines,
+        new lines, new lines missing a required column, the outcome (APPEND or
+        FAIL) and the fact table's size after it."""
+        new, failing = self.ungated_outcome(fact)
+        per_file = new.groupBy("batch_id").agg(
+            F.count("*").cast("bigint").alias("new_records"),
+            F.count_if("_broken").cast("bigint").alias("rows_missing_required"),
+        )
+        failed = F.col("batch_id").isin(list(failing)) if failing else F.lit(False)
+        appended = F.when(failed, F.lit(0)).otherwise(F.coalesce(F.col("new_records"), F.lit(0)))
+        running = F.sum(appended).over(
+            Window.orderBy("load_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return (
+            self.reports.select("batch_id", "load_order", F.col("row_count").alias("source_records"))
+            .join(per_file, "batch_id", "left")
+            .select(
+                "batch_id",
+                "load_order",
+                "source_records",
+                F.coalesce("new_records", F.lit(0)).cast("bigint").alias("new_records"),
+                F.coalesce("rows_missing_required", F.lit(0)).cast("bigint").alias("rows_missing_required"),
+                F.when(failed, "FAIL").otherwise("APPEND").alias("outcome"),
+                (F.lit(fact_rows) + running).cast("bigint").alias("fact_rows_after"),
+            )
+            .orderBy("load_order")
+        )
+
     def source_mart_rows(self) -> DataFrame:
         """The four summaries straight from the gated batches, before any load."""
         return marts.mart_rows(self.passing_lines())

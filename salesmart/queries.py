@@ -115,6 +115,12 @@ def batch_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan(spark, data_dir).batch_load_report(fact, fact.count())
 
 
+def warehouse_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of the ungated loader: per file, new lines, broken lines, outcome."""
+    fact = _fact(spark, data_dir)
+    return _plan(spark, data_dir).ungated_report(fact, fact.count())
+
+
 def load_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan(spark, data_dir).touched_dates(_fact(spark, data_dir))
 

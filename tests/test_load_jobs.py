@@ -172,3 +172,19 @@ def test_four_marts_from_one_scan(spark):
     wh = fresh(spark, [fact_row(1, "2025-01-01")])
     plan = mart_ops.mart_rows(wh.table(FACT_TABLE))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Expand" in plan
+
+
+def test_ungated_dry_run_matches_the_ungated_load(spark, small_dir):
+    """The dry run's outcome per file equals what the writing loader audits."""
+    from salesmart import queries
+    from salesmart.sources import tables
+
+    plan = {r["batch_id"]: r for r in queries.warehouse_refresh_plan(spark, small_dir).collect()}
+    wh = jobs.prepare_warehouse(spark, f"tests/dry/{uuid.uuid4().hex}", tables.read_fact(spark, small_dir))
+    records = jobs.LoadJob(wh, gated=False).run(tables.read_feed(spark, small_dir))
+    for r in records:
+        p = plan[r["batch_id"]]
+        assert p["outcome"] == ("APPEND" if r["status"] == "SUCCESS" else "FAIL")
+        assert p["fact_rows_after"] == r["fact_rows_after"]
+        if r["status"] == "SUCCESS":
+            assert p["new_records"] == r["new_records"]
