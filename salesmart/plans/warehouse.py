@@ -129,11 +129,14 @@ class Warehouse:
 
         Range partitioning on (order_date, category, store_id) gives each task a
         sorted slice, so a very large day is split across tasks instead of
-        landing in one. The task count is given explicitly (the session's
-        shuffle partitions): adaptive coalescing would otherwise merge a small
-        write into a single task that creates every daily file one by one.
+        landing in one. The task count is given explicitly: adaptive coalescing
+        would otherwise merge a small write into a single task that creates
+        every daily file one by one. It is the session's shuffle partitions,
+        capped at twice the cluster's cores, since more tasks than that only
+        split days into more, smaller files.
         """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(1, min(shuffle, 2 * self.spark.sparkContext.defaultParallelism))
         (
             rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS)
             .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
