@@ -47,6 +47,9 @@ def test_load_sequence_rerun_and_marts(spark, sequence_feed):
     assert wh.table(FACT_TABLE).count() == 7 and mart_snapshot(wh) == before
     audit = wh.table("load_audit").collect()
     assert len(audit) == 8
+    rejected = [r for r in audit if r["batch_id"] == 11]
+    assert all(r["quality_status"] == "FAIL" and r["total_errors"] == 13 for r in rejected)
+    assert all("total_errors" in r["error_message"] and "invalid_discount" in r["error_message"] for r in rejected)
 
 
 def test_stop_after_append_then_restart(spark, sequence_feed):
