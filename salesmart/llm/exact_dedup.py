@@ -76,8 +76,6 @@ def _state(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
             .trigger(availableNow=True).foreachBatch(emit).start()
         )
         query.awaitTermination()
-    if not query.lastProgress and rows.isEmpty():
-        return rows.groupBy("digest").agg(F.count("*").alias("group_size"), _best().alias("best"))
     changed = spark.read.schema(grouped.schema).parquet(f"{home}/changed")
     return changed.groupBy("digest").agg(F.max(F.struct("group_size", "best")).alias("last")).select("digest", "last.*")
 
