@@ -163,15 +163,17 @@ def shared_tokens(rows: DataFrame, first: str) -> DataFrame:
 
 
 def near_duplicates(
-    spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
+    row_col: str | None = None,
 ) -> DataFrame:
-    """id, n_shingles, component_id and row for every row of ``docs``.
+    """id, n_shingles, component_id, component and row for every row of ``docs``.
 
     Two documents link when their sets of ``width``-word shingles have a Jaccard similarity
     of at least ``percent`` hundredths. ``component_id`` is the smallest id reachable by links. An empty
-    or null text links with nothing. Rows that repeat an id are compared like any others.
+    or null text links with nothing. Rows that repeat an id are compared like any others. ``row`` is
+    ``row_col``, a unique number in ``docs``, or one given here; ``component`` is the smallest of a group.
     """
-    named = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("id"), (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), F.col(text_col).alias("text"))
     frequent = most_frequent(token_counts(docs, text_col, width))
     marks = staged(spark, token_sets(named, "text", width, percent, frequent), "near-marks")
     classes = staged(spark, marks.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("row").alias("first_row")), "near-classes")
@@ -218,7 +220,7 @@ def near_duplicates(
     rows = staged(spark, marks.select("id", "row", "n", "s1", "s2").join(of_class, ["n", "s1", "s2"], "left")
                   .select("id", "row", "n", F.coalesce("component", "row").alias("component")), "near-rows")
     least = rows.groupBy("component").agg(F.min("id").alias("component_id"))
-    return rows.join(least, "component").select("id", F.col("n").alias("n_shingles"), "component_id", "row")
+    return rows.join(least, "component").select("id", F.col("n").alias("n_shingles"), "component_id", "component", "row")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,3 +229,16 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(spark, docs, width=4, percent=85).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id"
     )
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, all columns as they were.
+
+    The row with the smallest id stays, of several with that id one. Texts without words have
+    no near copies and stay.
+    """
+    number = free_name(docs, "row")
+    numbered = staged(spark, docs.withColumn(number, F.monotonically_increasing_id()), "near-docs")
+    groups = near_duplicates(spark, numbered, row_col=number)
+    kept = groups.groupBy("component").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias(number))
+    return numbered.join(kept.select(number), number, "left_semi").select(*docs.columns)
