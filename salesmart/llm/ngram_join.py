@@ -2,7 +2,7 @@
 
 If two sets are similar enough, then under any order of all tokens their first few tokens
 (a share of each set that the threshold fixes) have one in common. A first order, in which the commonest
-tokens stand last, leaves the documents that share such a token with another one. Only their whole
+tokens stand last, leaves the documents that share enough such tokens with others. Only their whole
 sets are kept. The tokens of these are counted again, for three sharper, otherwise unrelated orders:
 the first gives candidate pairs, whose first tokens must meet under the other two as well before two sets
 are compared in full.
@@ -28,7 +28,7 @@ from salesmart.llm.shingles import BASE, mix, shingle_sets
 from salesmart.llm.staging import free_name, staged
 
 # Documents are counted for tokens in this share of the hash range; the others stand behind them.
-COUNTED = 0.25
+COUNTED = 0.3
 FREQUENT, MOST_FREQUENT = 16, 250_000
 STAR_ROUNDS = 2
 
@@ -38,17 +38,23 @@ def fingerprint(tokens: np.ndarray) -> tuple[int, int]:
     return tuple(int(np.add.reduce(mix(tokens ^ np.uint64(k))).astype(np.int64)) for k in (BASE, 77))
 
 
-def prefix_size(n: int, percent: int) -> int:
-    return n - math.ceil(n * percent / 100) + 1 if n else 0
+def prefix_size(n: int, percent: int, common: int = 1) -> int:
+    """How many first tokens hold ``common`` shared ones of any two sets that are similar enough."""
+    return n - math.ceil(n * percent / 100) + common if n else 0
 
 
-def prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int, counted: float = 1.0, orders: int = 3) -> list[np.ndarray]:
+def least_common(n: int) -> int:
+    """How many shared first tokens the first order asks for. It must not fall as sets grow."""
+    return max(1, n // 20)
+
+
+def prefixes(tokens: np.ndarray, frequent: np.ndarray, percent: int, counted: float = 1.0, orders: int = 3, common: int = 1) -> list[np.ndarray]:
     """The first tokens of a set under each of up to three orders, as 32-bit numbers.
 
     ``counted`` is the share of the hash range whose tokens were counted for ``frequent``.
     """
     short = tokens.astype(np.uint32).view(np.int32)
-    size = prefix_size(len(tokens), percent)
+    size = prefix_size(len(tokens), percent, common)
     at = np.minimum(np.searchsorted(frequent, short), max(0, len(frequent) - 1))
     last = frequent[at] == short if len(frequent) else np.zeros(len(short), dtype=bool)
     rank = 2 * last + ((tokens > np.uint64(min(counted * 2**64, 2**64 - 2049))) & ~last)
@@ -84,7 +90,7 @@ def token_sets(docs: DataFrame, text_col: str, width: int, percent: int, frequen
         for batch in batches:
             sets = list(shingle_sets(batch.column(len(rest)).to_pylist(), width))
             marks = [fingerprint(s) for s in sets]
-            first = [prefixes(s, frequent, percent, COUNTED, 1)[0] for s in sets]
+            first = [prefixes(s, frequent, percent, COUNTED, 1, least_common(len(s)))[0] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:-1], pa.array([len(s) for s in sets], pa.int64()),
@@ -178,7 +184,9 @@ def near_duplicates(
     marks = staged(spark, token_sets(named, "text", width, percent, frequent), "near-marks")
     classes = staged(spark, marks.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("row").alias("first_row")), "near-classes")
     own = marks.join(classes.select(F.col("first_row").alias("row")), "row", "left_semi")
-    open_rows = shared_tokens(own, "first").select("row").distinct()
+    # A partner has at least this share of a set's size, and so asks for at least this many shared tokens.
+    asked = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 20))
+    open_rows = shared_tokens(own, "first").groupBy("row", "n").agg(F.count("*").alias("common")).where(F.col("common") >= asked).select("row")
     sets = whole_sets(marks.join(open_rows, "row", "left_semi").select("row", "id", "s1", "s2"), docs, id_col, text_col, width)
     sets = staged(spark, sets.dropDuplicates(["row"]), "near-sets")
     short = F.shiftright(F.shiftleft("token", 32), 32).cast("int")  # the low 32 bits, as in first_tokens
