@@ -151,11 +151,14 @@ def later_windows(rows: DataFrame, length: int) -> DataFrame:
             offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             key, owner = hashes[np.repeat(np.cumsum(sizes) - sizes, counts) + offset], doc[row]
             before = held if held_anchor == anchor[0] else (held[0][:0], held[1][:0])
+            # Rows of an anchor come by document, so a stable sort by window keeps each group's smallest first.
+            key = key ^ mix(anchor.view(np.uint64))[row]
             keys, owners = np.concatenate((before[0], key)), np.concatenate((before[1], owner))
-            order = np.lexsort((owners, keys))
-            new = np.concatenate(([True], keys[order][1:] != keys[order][:-1])) if len(keys) else np.zeros(0, bool)
+            order = np.argsort(keys, kind="stable")
+            sorted_keys = keys[order]
+            new = np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1])) if len(keys) else np.zeros(0, bool)
             first = np.empty(len(keys), dtype=np.int64)
-            first[order] = owners[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else first
+            first[order] = owners[order[new]][np.cumsum(new) - 1]
             later = owner > first[len(before[0]) :]
             bits = np.bincount(row[later], weights=2.0 ** offset[later], minlength=len(sizes)).astype(np.int64)
             keep = order[new]
@@ -180,21 +183,26 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, spans = (c.to_pylist() for c in batch.columns)
+            found = batch.column(2)
+            starts, later = (found.flatten().field(k).to_numpy(zero_copy_only=False) for k in ("start", "later"))
+            ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             out = []
-            for i, text, found in zip(ids, texts, spans):
-                starts = np.array([(s["start"], s["later"]) for s in found or ()], dtype=np.int64).reshape(-1, 2)
-                edge = np.zeros(len(text) + 1, dtype=np.int64)
+            for text, begin, end in zip(batch.column(1).to_pylist(), np.append(0, ends), ends):
+                if begin == end:
+                    out.append((len(text), 0, 0, text))
+                    continue
+                start, bits = starts[begin:end], later[begin:end]
+                repeated = np.zeros(len(text) + 1, dtype=np.int8)  # at the first byte of each string
                 for bit in range(length - ANCHOR + 1):
-                    at = np.unique(starts[(starts[:, 1] >> bit) & 1 > 0, 0] + bit)
-                    edge[at] += 1
-                    edge[at + length] -= 1
+                    repeated[start[(bits >> bit) & 1 > 0] + bit] = 1
+                edge = repeated.astype(np.int32)
+                edge[length:] -= repeated[:-length]
                 gone = np.cumsum(edge)[:-1] > 0
-                runs = int((gone & ~np.concatenate(([False], gone[:-1]))).sum())
-                kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes() if len(starts) else text
-                out.append((i, len(text), int(gone.sum()), runs, kept))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds)], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+                runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                out.append((len(text), int(gone.sum()), runs, np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     of, at = F.col("of"), F.col("at")
     spans = spans.select(F.col("id").alias("of"), F.col("mark").alias("at"), "spans")
