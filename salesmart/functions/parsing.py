@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from salesmart.schemas import DISCOUNT, PRICE
 
 # A plain decimal number: optional sign, digits, then optionally a point and digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An ISO calendar date, written yyyy-MM-dd with zero padding.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_column(c: Column | str) -> Column:

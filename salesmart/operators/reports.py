@@ -122,14 +122,14 @@ def table_verification(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_orders(fact: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Estimated distinct order ids per date (HyperLogLog++), with the exact row count.
+def approx_unique_orders(fact: DataFrame, register_bits: int = 16) -> DataFrame:
+    """Estimated distinct order ids per date, with the exact row count.
 
-    At ``relative_sd`` 0.5% an estimate more than 2% off is a 4-sigma event; the
-    sketch is a fixed-size buffer per date, so no id set is ever materialised.
+    The sketch counts exactly while a date has few ids, where one missed id would already be
+    several percent, and has a standard error under 0.5% beyond. Its buffer has a fixed size.
     """
     return fact.groupBy("order_date").agg(
-        F.approx_count_distinct("order_id", rsd=relative_sd).cast("double").alias("approx_unique_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(register_bits))).cast("double").alias("approx_unique_orders"),
         F.count("*").cast("bigint").alias("row_count"),
     )
 
@@ -160,16 +160,18 @@ def mart_consistency_check(fact: DataFrame) -> DataFrame:
 def fact_duplicate_keys(fact: DataFrame) -> DataFrame:
     """Order ids stored more than once, and whether all their copies are identical.
 
-    Copies are identical when the smallest and largest whole row of the id are
-    equal; that is one map-side-combinable aggregate, with no pairing of rows.
+    Ids are counted on their own first, so whole rows are only read for the few that
+    repeat. Copies are identical when the smallest and largest whole row of the id are equal.
     """
+    repeated = fact.groupBy("order_id").count().where(F.col("count") > 1).select(F.col("order_id").alias("repeated_id"))
     row = F.struct(*[F.col(c) for c in fact.columns if c != "order_id"])
-    per_id = fact.groupBy("order_id").agg(
+    copies = fact.join(repeated, F.col("order_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    per_id = copies.groupBy("order_id").agg(
         F.count("*").cast("bigint").alias("row_count"),
         F.min(row).alias("_lo"),
         F.max(row).alias("_hi"),
     )
-    return per_id.where(F.col("row_count") > 1).select(
+    return per_id.select(
         "order_id", "row_count", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 

@@ -94,7 +94,7 @@ class Warehouse:
         """Copy a flat fact table into a new daily-partitioned, clustered table.
 
         An existing target is left untouched. Rows are range-partitioned on
-        (order_date, category, store_id): tasks stay balanced even when one day
+        (order_date, category, store_id, order_id): tasks stay balanced even when one day
         is huge, and each output file covers a sorted run of the cluster columns.
         Returns the rows copied (0 when the target already existed) and the layout.
         """
@@ -103,7 +103,12 @@ class Warehouse:
             log.info("migration target %s exists; left untouched", self.name(table))
             return result
         self.create_fact_table(table)
-        rows = self._write_fact(source, table)
+        try:
+            rows = self._write_fact(source, table)
+        except Exception:
+            # Made just above: left in place, it would pass for a finished migration.
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+            raise
         result = {"table": self.name(table), "rows_copied": rows, "created": True, **self.layout(table)}
         log.info(
             "copied %d rows into %s, partitioned by %s, clustered by %s",
@@ -127,18 +132,15 @@ class Warehouse:
     def _write_clustered(self, rows: DataFrame, table: str) -> None:
         """Append rows partitioned by day and sorted by the cluster columns.
 
-        Range partitioning on (order_date, category, store_id) gives each task a
-        sorted slice, so a very large day is split across tasks instead of
-        landing in one. The task count is given explicitly: adaptive coalescing
+        Range partitioning on (order_date, category, store_id, order_id) gives each
+        task a sorted slice, so even one busy day of one store and category is split
+        across tasks. The task count is given explicitly: adaptive coalescing
         would otherwise merge a small write into a single task that creates
-        every daily file one by one. It is the session's shuffle partitions,
-        capped at twice the cluster's cores, since more tasks than that only
-        split days into more, smaller files.
+        every daily file one by one.
         """
-        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(1, min(shuffle, 2 * self.spark.sparkContext.defaultParallelism))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS)
+            rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS, "order_id")
             .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
             .select(FACT_COLUMNS)
             .write.mode("append")

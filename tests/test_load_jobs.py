@@ -9,6 +9,8 @@ from fixtures import CLEAN, DIRTY, fact_df, fact_row, feed_df, feed_rows
 from salesmart.operators import marts
 from salesmart.plans import jobs
 from salesmart.plans.warehouse import FACT_TABLE, LayoutError, Warehouse
+from salesmart.session import new_run_dir
+from salesmart.sources import tables
 
 
 def fresh(spark, fact_rows=()):
@@ -191,3 +193,17 @@ def test_ungated_dry_run_matches_the_ungated_load(spark, small_dir):
         assert p["fact_rows_after"] == r["fact_rows_after"]
         if r["status"] == "SUCCESS":
             assert p["new_records"] == r["new_records"]
+
+
+def test_a_failed_migration_can_be_repeated(spark, small_dir, monkeypatch):
+    wh = Warehouse(spark, "repeatable_migration", new_run_dir(spark, "repeatable"))
+    fact = tables.read_fact(spark, small_dir).limit(20)
+
+    def fail(*_):
+        raise RuntimeError("lost the store")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "_write_fact", fail)
+        with pytest.raises(RuntimeError):
+            wh.migrate_flat_fact(fact)
+    assert wh.migrate_flat_fact(fact)["rows_copied"] == 20

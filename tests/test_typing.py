@@ -55,3 +55,11 @@ def test_copies_of_a_line_count_once(spark):
 def test_no_python_udf_in_the_typing_plan(spark):
     plan = enrich.enrich(normalize.normalize_types(feed_df(spark, feed_rows(DIRTY, 1))))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_number_or_date_before_a_line_feed_is_malformed(spark):
+    from salesmart.functions.parsing import parse_iso_date, parse_whole_quantity
+
+    rows = spark.createDataFrame([("5\n", "2025-01-02\n"), ("5", "2025-01-02")], "quantity string, day string")
+    typed = rows.select(parse_whole_quantity("quantity").alias("q"), parse_iso_date("day").cast("string").alias("d"))
+    assert [tuple(r) for r in typed.collect()] == [(None, None), (5, "2025-01-02")]
