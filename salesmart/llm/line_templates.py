@@ -23,23 +23,27 @@ LEAST_CONSTANT = 0.6
 VARIABLE = "<*>"
 
 
+def single_spaced(text: Column) -> Column:
+    """A line, or a text line by line, with one space for each run of white space."""
+    return F.regexp_replace(text, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+
+
 def masked(line: Column) -> Column:
-    """The line's words with single spaces, those with digits as variables."""
-    spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
-    return F.when(F.regexp_like(spaced, F.lit(r"\d")), F.regexp_replace(spaced, r"\S*\d\S*", VARIABLE)).otherwise(spaced)
+    """A single-spaced line with its words that hold digits as variables."""
+    return F.when(F.regexp_like(line, F.lit(r"\d")), F.regexp_replace(line, r"[^\s\d]*+\d\S*+", VARIABLE)).otherwise(line)
 
 
 def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """doc, words (text), leaf, line of every line long enough to be parsed."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.explode(F.split(F.col(text_col), "\n")).alias("line"))
-    words = F.split("words", " ")
+    lines = docs.select(F.col(id_col).alias("doc"), F.explode(F.split(single_spaced(F.col(text_col)), "\n")).alias("line"))
+    leading = F.substring_index("words", " ", LEADING_WORDS)
+    spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
+    # Masking leaves the number of words as it is, so short lines go before it.
     return (
-        lines.select("doc", masked(F.col("line")).alias("words"))
-        .where(F.size(words) > LEADING_WORDS)
-        .select(
-            "doc", "words", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)).alias("leaf"),
-            F.xxhash64("words").alias("line"),
-        )
+        lines.select("doc", F.trim("line").alias("line"))
+        .where(F.substring_index("line", " ", LEADING_WORDS) != F.col("line"))
+        .select("doc", masked(F.col("line")).alias("words"))
+        .select("doc", "words", F.xxhash64(spaces, leading).alias("leaf"), F.xxhash64("words").alias("line"))
     )
 
 
@@ -92,7 +96,7 @@ def drop_recurring_lines(
         .groupBy("doc").agg(F.collect_set("line").alias(dropped_name)).withColumnRenamed("doc", free_name(docs, "doc"))
     )
     lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains(dropped_name, F.xxhash64(masked(line))))
+    kept = F.filter(lines, lambda line: ~F.array_contains(dropped_name, F.xxhash64(masked(F.trim(single_spaced(line))))))
     joined = docs.join(dropped, F.col(id_col).eqNullSafe(F.col(dropped.columns[0])), "left")
     text = F.when(F.col(dropped_name).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     n_kept = F.when(F.col(dropped_name).isNull(), F.size(lines)).otherwise(F.size(kept))
