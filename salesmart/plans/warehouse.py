@@ -240,9 +240,13 @@ class Warehouse:
     def write_mart(self, mart: str, rows: DataFrame) -> None:
         """Replace one mart table with ``rows`` (held to its schema); empty rows keep it."""
         table, _key, schema = MARTS[mart]
-        if rows.isEmpty():
-            return
-        conform(rows, schema, table).coalesce(1).write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        rows = rows.persist()
+        try:
+            if not rows.isEmpty():
+                out = conform(rows, schema, table).coalesce(1)
+                out.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        finally:
+            rows.unpersist()
 
     def replace_daily_dates(self, refreshed: DataFrame) -> None:
         """Replace only the given dates' rows of the daily mart, keeping all others.

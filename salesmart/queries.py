@@ -19,6 +19,7 @@ from salesmart.operators import feed_checks, incremental, marts, normalize, qual
 from salesmart.plans import jobs
 from salesmart.plans.load_plan import SequentialLoadPlan
 from salesmart.plans.warehouse import FACT_TABLE, RUNS_TABLE, Warehouse
+from salesmart.schemas import MARTS
 from salesmart.sources import tables
 
 
@@ -78,8 +79,11 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the files that pass; each rejected file is logged with its report."""
     typed = _typed(spark, data_dir)
-    return quality.admit_passing_batches(enrich_ops.enrich(typed), quality.batch_quality_report(typed))
+    reports_by_file = quality.batch_quality_report(typed)
+    quality.log_rejections(reports_by_file)
+    return quality.admit_passing_batches(enrich_ops.enrich(typed), reports_by_file)
 
 
 def conform_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,20 +165,32 @@ def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # fact table reports ------------------------------------------------------------------
 
 
+def _replaced_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
+    """Compute one mart from the fact table, replace its table, and return that, sorted by key.
+
+    An empty result leaves the table's old contents.
+    """
+    table, key, _schema = MARTS[mart]
+    wh = Warehouse.for_label(spark, f"{data_dir}/marts")
+    wh.create_marts()
+    wh.write_mart(mart, marts.MART_BUILDERS[mart](_fact(spark, data_dir)))
+    return wh.table(table).orderBy(key)
+
+
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_sales(_fact(spark, data_dir))
+    return _replaced_mart(spark, data_dir, "daily")
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.category_sales(_fact(spark, data_dir))
+    return _replaced_mart(spark, data_dir, "category")
 
 
 def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.store_sales(_fact(spark, data_dir))
+    return _replaced_mart(spark, data_dir, "store")
 
 
 def payment_method_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.payment_method_sales(_fact(spark, data_dir))
+    return _replaced_mart(spark, data_dir, "payment")
 
 
 def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +343,13 @@ def sales_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table(FACT_TABLE)
 
 
+def load_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole feed with the gate; returns the audit row stored for every file."""
+    wh = _fresh_warehouse(spark, data_dir, "audited-load")
+    jobs.LoadJob(wh, gated=True).run(tables.read_feed(spark, data_dir))
+    return jobs.load_audit_report(wh)
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ungated loader: create missing marts, append new orders per batch, replace marts."""
     wh = _fresh_warehouse(spark, data_dir, "refresh")
@@ -348,11 +371,14 @@ def crash_recovery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the sales load between an append and its mart refresh, then restart it."""
     wh = _fresh_warehouse(spark, data_dir, "crash")
     feed = tables.read_feed(spark, data_dir)
-    batches = feed.select("batch_id").distinct().count()
-    stop = (max(1, (batches + 1) // 2), "after_append")
-    try:
-        jobs.LoadJob(wh, gated=True, stop_at=stop).run(feed)
-    except jobs.JobStopped:
-        pass
+    # One row per file; only a file that appends rows reaches the stop point.
+    appending = [r["load_order"] for r in batch_load_report(spark, data_dir).where("new_records > 0").collect()]
+    if appending:
+        try:
+            jobs.LoadJob(wh, gated=True, stop_at=(appending[len(appending) // 2], "after_append")).run(feed)
+        except jobs.JobStopped:
+            pass
+        else:
+            raise RuntimeError("the load ran through instead of stopping after an append")
     jobs.LoadJob(wh, gated=True, job_name="sales_load_restart").run(feed)
     return wh.table(FACT_TABLE)

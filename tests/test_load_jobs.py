@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import CLEAN, DIRTY, fact_df, fact_row, feed_df, feed_rows
 
+from salesmart import queries
 from salesmart.operators import marts
 from salesmart.plans import jobs
 from salesmart.plans.warehouse import FACT_TABLE, LayoutError, Warehouse
@@ -207,3 +208,15 @@ def test_a_failed_migration_can_be_repeated(spark, small_dir, monkeypatch):
         with pytest.raises(RuntimeError):
             wh.migrate_flat_fact(fact)
     assert wh.migrate_flat_fact(fact)["rows_copied"] == 20
+
+
+def test_audit_report_has_one_row_per_file(spark, small_dir):
+    rows = queries.load_audit_report(spark, small_dir).collect()
+    expected = {r["batch_id"]: r for r in queries.batch_load_report(spark, small_dir).collect()}
+    assert len(rows) == len(expected)
+    for r in rows:
+        plan = expected[r["batch_id"]]
+        passed = plan["status"] == "PASS"
+        assert (r["quality_status"], r["source_records"], r["new_records"]) == (plan["status"], plan["source_records"], plan["new_records"] or 0)
+        assert (r["status"], r["load_status"]) == (("SUCCESS", "SUCCESS") if passed else ("FAILED", "NOT_RUN"))
+        assert (r["error_message"] is None) == passed and r["finished_at"] >= r["started_at"]
