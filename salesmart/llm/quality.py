@@ -59,11 +59,14 @@ class QuadraticDiscriminant:
     slope: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> QuadraticDiscriminant:
-        """A class without rows gets the mean and covariance of all; no rows at all give 0.5."""
+    def fit(cls, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> QuadraticDiscriminant:
+        """A class without rows gets the mean and covariance of all; no rows at all give 0.5.
+
+        ``weight`` (the same within a class) gives the classes their shares of the corpus.
+        """
         width = x.shape[1]
         floor = 1e-4 * np.eye(width)
-        pooled = np.cov(x.T) + floor if len(x) > 1 else np.eye(width)
+        pooled = np.cov(x.T, aweights=weight) + floor if len(x) > 1 else np.eye(width)
         means, factors = [], []
         for value in (0, 1):
             own = x[y == value]
@@ -75,7 +78,7 @@ class QuadraticDiscriminant:
             factors.append(np.linalg.inv(np.linalg.cholesky(cov)))
         model = cls(means, factors, np.array([1.0, 0.0]))
         if 0 < y.sum() < len(y):
-            model.slope = logistic(model.margin(x)[:, None] / 10, y) * np.array([0.1, 1.0])
+            model.slope = logistic(model.margin(x)[:, None] / 10, y, weight) * np.array([0.1, 1.0])
         elif not len(x):
             model.slope = np.zeros(2)
         return model
@@ -96,7 +99,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
     """A model of ``labels.quality`` from at most ``most`` labelled documents."""
     sample = training_sample(docs, labels, "quality", most)
     x = np.array([statistics(t) for t in sample["text"]]).reshape(len(sample), -1)
-    return QuadraticDiscriminant.fit(x if len(x) else np.zeros((0, len(statistics("")))), sample["label"].to_numpy(float))
+    x = x if len(x) else np.zeros((0, len(statistics(""))))
+    return QuadraticDiscriminant.fit(x, sample["label"].to_numpy(float), sample["weight"].to_numpy())
 
 
 def with_quality(docs: DataFrame, model: QuadraticDiscriminant, score: str = "score", text_col: str = "text") -> DataFrame:

@@ -100,13 +100,13 @@ class CompressionDistance:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> CompressionDistance:
     """A model of ``labels.toxic`` from at most ``most`` labelled documents.
 
-    The sample has more toxic texts than the corpus; the curve is fitted with weights that undo it.
+    The sample may have more toxic texts than the corpus; the curve is fitted with weights that undo it.
     """
     sample = training_sample(docs, labels, "toxic", most)
     y = sample["label"].to_numpy(float)
     model = CompressionDistance(*dictionaries(sample["text"][y == 1], sample["text"][y == 0]), np.zeros(6))
     if 0 < y.sum() < len(y):
-        model.weights = logistic(model.features(sample["text"]), y)
+        model.weights = logistic(model.features(sample["text"]), y, sample["weight"].to_numpy())
     elif len(y):
         model.weights[-1] = 5.0 if y[0] else -5.0
     return model

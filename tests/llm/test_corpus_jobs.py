@@ -6,7 +6,18 @@ import random
 import re
 
 import pytest
-from salesmart.llm import exact_dedup, html_text, line_templates, mixture, near_vectors, ngram_join, packing, repeated_passages
+from salesmart.llm import (
+    exact_dedup,
+    html_text,
+    line_templates,
+    mixture,
+    near_vectors,
+    ngram_join,
+    packing,
+    quality,
+    repeated_passages,
+    toxicity,
+)
 
 SCHEMA = "doc_id long, text string, source string, row int"
 WORDS = [f"w{i}" for i in range(300)]
@@ -130,3 +141,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     )
     assert html_text.main_text(page) == "Title\nFirst & last\nMore"
     assert html_text.main_text(None) == html_text.main_text("<script>x</script>") == ""
+
+
+def test_scores_keep_the_share_of_a_class_when_the_sample_is_balanced(spark):
+    # Texts that say nothing about their label, so every score should be near the share of label 1.
+    docs = spark.createDataFrame([(i, "some plain words") for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0), int(i % 10 > 0)) for i in range(1000)], "doc_id long, toxic int, quality int")
+    for most in (80, 2000):
+        assert abs(toxicity.fit_toxicity(docs, labels, most).score(["some plain words"])[0] - 0.1) < 0.03
+        model = quality.fit_quality(docs, labels, most)
+        assert abs(model.score(quality.np.array([quality.statistics("some plain words")]))[0] - 0.9) < 0.03
