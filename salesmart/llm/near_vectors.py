@@ -1,11 +1,14 @@
 """Near-duplicate vectors by NN-descent.
 
 A neighbour graph starts from vectors that fall on the same side of random planes and is refined: the
-neighbours of a vector are compared with each other, and each keeps its closest ones. Links are
-the edges at or above the threshold. A vector whose list holds nothing but links is saturated, so
-lists are then enlarged to the whole connected component, which is compared block by block and
-counted, not listed. Recall is audited against a full comparison for a fixed number of vectors; while it is
-too low, more planes are drawn.
+neighbours of a vector are compared with each other. Each vector keeps only its closest neighbours, which
+in a tight group are all from that group; so whatever is compared is also tied together where it links, and
+the ties, not the lists, make the connected components. Each component is then compared block by block,
+and its links are counted, not listed.
+
+Planes are drawn until every vector would have met a partner at the threshold with a chance of at least
+``1 - LEAST_MISSED``, by calculation, so rare pairs count as much as large groups. Recall is then audited against
+a full comparison for a fixed number of vectors, each counting alike; while it is too low, more planes are drawn.
 
 Equal vectors are one vector with a weight. Null and zero vectors, vectors with null or non-finite
 components and vectors of another length than most link with nothing. Cosines are in double precision.
@@ -25,11 +28,14 @@ from salesmart.llm.staging import staged
 
 THRESHOLD = 0.95
 NEIGHBOURS = 10
-LEAF, BLOCK = 64, 1000
-TABLES, MOST_DRAWS = 12, 5
+LEAF, CROWDED, BLOCK = 64, 256, 1000
+# Planes that a crowded leaf may be split by, besides those that all leaves have.
+MORE_PLANES = 8
+LEAST_MISSED, MOST_DRAWS = 0.002, 20
 # Neighbours of neighbours are looked up over edges at least this close.
 CLOSE = 0.8
 AUDITED, LEAST_RECALL = 256, 0.995
+# A tie (without a cosine) joins two vectors that a chain of links connects.
 EDGES = "a long, b long, cosine double"
 
 
@@ -42,8 +48,21 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ik,jk->ij", a, b, optimize=False)
 
 
-def closest(group: pd.DataFrame) -> pd.DataFrame:
-    """For each vector of a group its closest others, as edges."""
+def ties(rows: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Each vector that links with others, tied to the first one that its links lead to."""
+    at = np.flatnonzero(linked.any(axis=1))
+    rows, linked = rows[at], linked[np.ix_(at, at)]
+    first, was = np.arange(len(at)), None
+    while was is None or (first != was).any():
+        was = first
+        first = np.minimum(first, np.where(linked, first, len(at)).min(axis=1, initial=len(at)))
+        first = first[first]
+    hangs = first != np.arange(len(at))
+    return pd.DataFrame({"a": rows[hangs], "b": rows[first[hangs]], "cosine": None})
+
+
+def closest(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """For each vector of a group its closest others, as edges, and the ties of the group."""
     group = group.drop_duplicates("row")
     rows, cosine = group["row"].to_numpy(), cosines(v := unit(group["vector"]), v)
     np.fill_diagonal(cosine, -2)
@@ -52,44 +71,62 @@ def closest(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"a": [], "b": [], "cosine": []})
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
     out = pd.DataFrame({"a": np.repeat(rows, k), "b": rows[near.ravel()], "cosine": np.take_along_axis(cosine, near, 1).ravel()})
-    return out[out["cosine"] >= CLOSE]
+    return pd.concat([out[out["cosine"] >= CLOSE], ties(rows, cosine >= threshold)])
+
 
+def drawn_leaves(spark: SparkSession, vectors: DataFrame, width: int, threshold: float, draw: int) -> DataFrame:
+    """row, draw, planes, leaf: the sides of random planes that each vector is on, for several sets of planes.
 
-def same_side(spark: SparkSession, vectors: DataFrame, width: int, n: int, draw: int) -> DataFrame:
-    """Edges between vectors on the same side of random planes, for several sets of planes."""
-    bits = max(1, int(np.ceil(np.log2(max(2, n / LEAF)))))
-    planes = np.random.default_rng(draw).normal(size=(TABLES * bits, width))
+    A crowded leaf is split by more planes. There are as many sets as a pair at the threshold needs to
+    meet in a leaf that is not crowded.
+    """
+    bits = max(1, int(np.ceil(np.log2(max(2, vectors.count() / LEAF)))))
+    tables = int(np.ceil(np.log(LEAST_MISSED) / np.log1p(-same_side_chance(threshold) ** bits)))
+    most = bits + MORE_PLANES
+    planes = np.random.default_rng(draw).normal(size=(tables * most, width))
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            above = (cosines(unit(batch["vector"]), planes) > 0).reshape(len(batch), TABLES, bits)
-            leaf = above.astype(np.int64) @ (1 << np.arange(bits, dtype=np.int64))
-            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), TABLES), "draw": np.tile(np.arange(TABLES), len(batch)), "leaf": leaf.ravel()})
-
-    leaves = staged(spark, vectors.select("row", "vector").mapInPandas(sides, "row long, draw int, leaf long"), "vector-leaves")
-    sizes = leaves.groupBy("draw", "leaf").count()
-    # Crowded leaves are split by a hash, so that no group grows with the data.
-    dealt = leaves.join(sizes, ["draw", "leaf"]).withColumn(
-        "part", F.pmod(F.xxhash64("row", "draw"), F.ceil(F.col("count") / (4 * LEAF)))
-    ).where("count > 1")
-    return dealt.join(vectors.select("row", "vector"), "row").groupBy("draw", "leaf", "part").applyInPandas(
-        lambda group: closest(group), EDGES
+            above = (cosines(unit(batch["vector"]), planes) > 0).reshape(len(batch), tables, most)
+            side = above.astype(np.int64) @ (1 << np.arange(most, dtype=np.int64))
+            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), tables), "draw": np.tile(np.arange(tables), len(batch)), "side": side.ravel()})
+
+    found = staged(spark, vectors.select("row", "vector").mapInPandas(sides, "row long, draw int, side long"), "vector-sides")
+    found = found.withColumn("leaf", F.col("side").bitwiseAND((1 << bits) - 1))
+    more = F.when(F.col("count") > CROWDED, F.least(F.lit(MORE_PLANES), F.ceil(F.log2(F.col("count") / LEAF)))).otherwise(0)
+    sizes = found.groupBy("draw", "leaf").count().select("draw", "leaf", (more + bits).cast("int").alias("planes"))
+    return staged(
+        spark, found.join(sizes, ["draw", "leaf"]).select("row", "draw", "planes", F.expr("side & (shiftleft(1L, planes) - 1)").alias("leaf")), "vector-leaves"
     )
 
 
+def same_side_chance(threshold: float) -> float:
+    """The chance that a random plane has two vectors at a cosine of ``threshold`` on the same side."""
+    return 1 - float(np.arccos(threshold)) / np.pi
+
+
+def same_side(leaves: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Edges and ties between the vectors of each leaf. What is still crowded is compared block by block."""
+    leaf = ["draw", "planes", "leaf"]
+    sizes = leaves.groupBy(*leaf).count().where("count > 1").select(*leaf, F.ceil(F.col("count") / CROWDED).alias("blocks"))
+    dealt = leaves.join(sizes, leaf).withColumn("own", F.pmod(F.xxhash64("row", "draw"), F.col("blocks")))
+    meets = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("other != own or blocks = 1")
+    pairs = meets.select(*leaf, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "row")
+    return pairs.join(vectors.select("row", "vector"), "row").groupBy(*leaf, "i", "j").applyInPandas(lambda group: closest(group, threshold), EDGES)
+
+
 def best(edges: DataFrame) -> DataFrame:
     """The closest ``NEIGHBOURS`` of each vector."""
-    top = edges.distinct().groupBy("a").agg(
+    top = edges.where("cosine is not null").distinct().groupBy("a").agg(
         F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("near")
     )
     return top.select("a", F.explode("near").alias("e")).select("a", F.col("e.b").alias("b"), F.col("e.cosine").alias("cosine"))
 
 
-def refined(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``edges`` and those found among the neighbours of each vector."""
+def refined(edges: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Edges and ties found among the neighbours of each vector."""
     group = edges.select(F.col("a").alias("of"), F.col("b").alias("row")).unionByName(edges.select(F.col("a").alias("of"), F.col("a").alias("row")))
-    found = group.distinct().join(vectors.select("row", "vector"), "row").groupBy("of").applyInPandas(lambda g: closest(g), EDGES)
-    return best(edges.unionByName(found))
+    return group.distinct().join(vectors.select("row", "vector"), "row").groupBy("of").applyInPandas(lambda g: closest(g, threshold), EDGES)
 
 
 def linked_counts(vectors: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -118,7 +155,8 @@ def linked_counts(vectors: DataFrame, members: DataFrame, threshold: float) -> D
 
 
 def recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Share of the links of ``AUDITED`` vectors, compared with all others, that ``counts`` has."""
+    """Share of its links that ``counts`` has for a vector, on average over those of ``AUDITED``
+    vectors, compared with all others, that have links; 1 if none has."""
     asked = vectors.orderBy(F.xxhash64("row", F.lit(3))).limit(AUDITED).join(counts, "row", "left").toPandas()
     if asked.empty:
         return 1.0
@@ -127,10 +165,12 @@ def recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = cosines(unit(batch["vector"]), queries) >= threshold
-            yield pd.DataFrame({"n": [int(batch["weight"].to_numpy() @ linked.sum(axis=1))]})
+            yield pd.DataFrame({"query": np.arange(len(queries)), "n": batch["weight"].to_numpy() @ linked})
 
-    there = vectors.select("vector", "weight").mapInPandas(compare, "n long").agg(F.sum("n")).first()[0] - asked["weight"].sum()
-    return float(asked["n"].fillna(0).sum() / there) if there > 0 else 1.0
+    there = vectors.select("vector", "weight").mapInPandas(compare, "query long, n long").groupBy("query").agg(F.sum("n").alias("n"))
+    there = there.toPandas().set_index("query")["n"].sort_index().to_numpy() - asked["weight"].to_numpy()
+    has = there > 0
+    return float((asked["n"].fillna(0).to_numpy()[has] / there[has]).mean()) if has.any() else 1.0
 
 
 def usable(vector: Column) -> Column:
@@ -154,16 +194,31 @@ def near_vectors(
         spark, rows.where("vector is not null").groupBy("vector").agg(F.min("number").alias("row"), F.count("*").alias("weight")), "vector-classes"
     )
     n = vectors.count()
-    edges = None
+    edges = ties_found = None
+    missed = vectors.select("row", F.lit(0.0).alias("missed"))
+    asked, share = vectors, 0.0
     for draw in range(MOST_DRAWS if n else 0):
-        new = same_side(spark, vectors, width, n, draw)
-        edges = staged(spark, best(new if edges is None else edges.unionByName(new)), "vector-edges")
-        edges = staged(spark, refined(edges, vectors), "vector-edges")
-        links = edges.where(F.col("cosine") >= threshold).select("a", "b")
-        members = staged(spark, components(spark, links).withColumnRenamed("node", "row"), "vector-components")
+        leaves = drawn_leaves(spark, asked, width, threshold, draw)
+        new = staged(spark, same_side(leaves, vectors, threshold), "vector-edges")
+        edges = staged(spark, best(new if edges is None else edges.unionByName(new)), "vector-neighbours")
+        new = new.unionByName(staged(spark, refined(edges, vectors, threshold), "vector-edges")).where("cosine is null").select("a", "b")
+        ties_found = new if ties_found is None else ties_found.unionByName(new)
+        # The logarithm of each vector's chance not to have met a partner at the threshold.
+        chance = F.log1p(-F.pow(F.lit(same_side_chance(threshold)), F.col("planes")))
+        missed = staged(
+            spark, missed.unionByName(leaves.select("row", chance.alias("missed"))).groupBy("row").agg(F.sum("missed").alias("missed")), "vector-chances"
+        )
+        asked = vectors.join(missed.where(F.col("missed") > float(np.log(LEAST_MISSED)) + 1e-9), "row", "left_semi")
+        if not asked.isEmpty():
+            continue
+        members = staged(spark, components(spark, ties_found).withColumnRenamed("node", "row"), "vector-components")
         counts = staged(spark, linked_counts(vectors, members, threshold), "vector-counts")
-        if recall(vectors, counts, threshold) >= LEAST_RECALL:
+        share = recall(vectors, counts, threshold)
+        if share >= LEAST_RECALL:
             break
+        asked = vectors
+    if n and share < LEAST_RECALL:
+        raise RuntimeError(f"after {MOST_DRAWS} draws of planes, the links of near vectors are not complete (recall {share:.3f})")
     classes = vectors
     if n:
         classes = classes.join(members, "row", "left").join(counts, "row", "left")

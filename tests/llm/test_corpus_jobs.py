@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from salesmart.llm import (
     exact_dedup,
@@ -150,4 +151,34 @@ def test_scores_keep_the_share_of_a_class_when_the_sample_is_balanced(spark):
     for most in (80, 2000):
         assert abs(toxicity.fit_toxicity(docs, labels, most).score(["some plain words"])[0] - 0.1) < 0.03
         model = quality.fit_quality(docs, labels, most)
-        assert abs(model.score(quality.np.array([quality.statistics("some plain words")]))[0] - 0.9) < 0.03
+        assert abs(model.score(np.array([quality.statistics("some plain words")]))[0] - 0.9) < 0.03
+
+
+def vector_table(spark, vectors):
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+
+
+def test_tight_groups_that_link_with_each_other_are_one_component(spark):
+    rng = np.random.default_rng(4)
+    centres = np.repeat([[1.0, 0.12], [1.0, -0.12]], 30, axis=0)
+    vectors = np.hstack([centres, rng.normal(0, 0.002, (60, 6))])
+    found = near_vectors.near_vectors(spark, vector_table(spark, vectors)).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(59, 0)}
+
+
+def test_single_pairs_in_a_crowd_are_found(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(0, 1, (900, 64)) + 2.5  # all on the same side of most planes
+    vectors = np.vstack([vectors, vectors[:40] + rng.normal(0, 0.6, (40, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert 0 < expected.sum() < 200
+    found = near_vectors.near_vectors(spark, vector_table(spark, vectors)).collect()
+    assert [r.n_links for r in sorted(found, key=lambda r: r.id)] == expected.tolist()
+
+
+def test_recall_counts_a_lost_pair_as_much_as_a_large_group(spark):
+    vectors = np.vstack([np.eye(4)[[0] * 8] + np.arange(32).reshape(8, 4) * 1e-4, np.eye(4)[[1, 1]] + [[0] * 4, [1e-3] * 4]])
+    table = vector_table(spark, vectors).selectExpr("vec_id as row", "embedding as vector", "1L as weight")
+    counts = spark.createDataFrame([(i, 7) for i in range(8)], "row long, n long")
+    assert abs(near_vectors.recall(table, counts, 0.95) - 0.8) < 1e-9
