@@ -42,17 +42,17 @@ def byte_letters() -> dict[str, int]:
 def load_encoding(vocabulary: str):
     """The tokenizer stored at ``vocabulary`` (a byte-level BPE in JSON), as merge ranks.
 
-    Its ids are in merge order, so they are the ranks; strings of special tokens in a text
-    are ordinary text.
+    Its ids are in merge order, so they are the ranks. The string of an added token is that
+    token wherever it stands in a text.
     """
     import tiktoken
 
     letters = byte_letters()
     with open(vocabulary, encoding="utf-8") as f:
         stored = json.load(f)
-    special = {t["content"] for t in stored["added_tokens"]}
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
     ranks = {bytes(letters[c] for c in word): i for word, i in stored["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(ids: np.ndarray, window: int) -> list[tuple[int, int, int, int]]:
@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, text_col: str, vocabulary: str, window: int, e
         for batch in batches:
             rows, pieces = [], []
             for i, body in enumerate(batch.pop(text)):
-                ids = np.append(encoding.encode_to_numpy(body, disallowed_special=()), end_id)
+                ids = np.append(encoding.encode_to_numpy(body, allowed_special="all"), end_id)
                 found = cut(ids, window)
                 rows += [i] * len(found)
                 pieces += found

@@ -182,3 +182,16 @@ def test_recall_counts_a_lost_pair_as_much_as_a_large_group(spark):
     table = vector_table(spark, vectors).selectExpr("vec_id as row", "embedding as vector", "1L as weight")
     counts = spark.createDataFrame([(i, 7) for i in range(8)], "row long, n long")
     assert abs(near_vectors.recall(table, counts, 0.95) - 0.8) < 1e-9
+
+
+def test_the_string_of_an_added_token_is_one_id():
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = encoding.encode_single_token("<|endoftext|>")
+    ids = encoding.encode_to_numpy("one<|endoftext|> two", allowed_special="all").tolist()
+    assert ids == [*encoding.encode("one"), end, *encoding.encode(" two")]
+
+
+def test_pieces_take_added_tokens_from_texts(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    table = spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")
+    assert packing.pack(spark, table, vocabulary).first().doc_tokens == 2
