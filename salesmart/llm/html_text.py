@@ -4,7 +4,8 @@ A page is read into text blocks. A linear classifier over a block's tags, class
 links and length gives each block a cost for being left out and a cost for being kept; these are the
 capacities to the source and to the sink. Blocks next to each other, and blocks of the
 same parent, are tied by smoothness edges, stronger the closer they are in the document
-tree. The maximum flow finds the cheapest labelling: blocks on the source side are the text.
+tree. Class names of a wrapper around the main article describe the page's layout ("right-sidebar"), so
+they do not count against what is inside. The maximum flow finds the cheapest labelling: blocks on the source side are the text.
 
 A block is the text between two tags that are not inline; its white space becomes single
 spaces. Blocks are joined by line feeds in page order. A null or textless page has an empty text.
@@ -13,7 +14,7 @@ spaces. Blocks are joined by line feeds in page order. A null or textless page h
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -53,6 +54,8 @@ ROLE_WEIGHTS = {
 PRIOR, LINKED, LONG = -0.5, -4.0, 1.5
 NEXT, SIBLING = 0.3, 0.6
 NAME_PARTS = re.compile(r"[a-z]+")
+# Names that say what else a page has or lacks, such as "no-sidebar".
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|without|has|with|hide)[-_]\S+")
 
 
 @dataclass
@@ -62,6 +65,7 @@ class Block:
     parent: int
     depth: int
     tags: float
+    around: tuple[int, ...]  # numbers of the open elements
 
 
 class PageBlocks(HTMLParser):
@@ -74,13 +78,16 @@ class PageBlocks(HTMLParser):
         self.made = 0
         self.parts: list[str] = []
         self.links = self.anchors = 0
+        self.against: dict[int, float] = {}  # weights below 0 of elements' names
+        self.articles: dict[int, tuple[int, ...]] = {}  # what is around each article
+        self.wrappers: set[int] = set()  # what is around a main element
 
     def flush(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
                 _, weight, number, _ = next(x for x in reversed(self.open) if x[0] not in INLINE)
-                self.blocks.append(Block(text, min(1.0, self.links / len(text)), self._parent(), len(self.open), weight))
+                self.blocks.append(Block(text, min(1.0, self.links / len(text)), self._parent(), len(self.open), weight, self._around()))
             self.parts, self.links = [], 0
 
     def _parent(self) -> int:
@@ -88,6 +95,9 @@ class PageBlocks(HTMLParser):
         outer = [number for tag, _, number, _ in self.open if tag not in INLINE]
         return outer[-2] if len(outer) > 1 else outer[-1]
 
+    def _around(self) -> tuple[int, ...]:
+        return tuple(number for _, _, number, _ in self.open)
+
     def close_tag(self, at: int) -> None:
         self.anchors -= sum(tag == "a" for tag, *_ in self.open[at:])
         del self.open[at:]
@@ -108,19 +118,28 @@ class PageBlocks(HTMLParser):
             return
         _, weight, _, hidden = self.open[-1]
         own = TAG_WEIGHTS.get(tag, 0.0)
-        if tag == "header" and weight > 0:
+        if tag == "header" and (weight > 0 or any(above in ("article", "main") for above, *_ in self.open)):
             own = 0.0  # the heading of an article, not of the site
+        names = 0.0
         for name, value in attrs:
             if name in ("class", "id") and value:
-                parts = [NAME_WEIGHTS.get(x, 0.0) for x in NAME_PARTS.findall(value.lower())]
-                own += min([0.0, *parts]) or max([0.0, *parts])
+                parts = [NAME_WEIGHTS.get(x, 0.0) for x in NAME_PARTS.findall(LAYOUT_NAMES.sub(" ", value.lower()))]
+                names += min([0.0, *parts]) or max([0.0, *parts])
             elif name == "role":
                 own += ROLE_WEIGHTS.get((value or "").lower(), 0.0)
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 hidden = True
         self.made += 1
+        if tag in ("html", "body"):
+            names = 0.0
+        elif names < 0:
+            self.against[self.made] = names
+        if tag == "article":
+            self.articles[self.made] = self._around()
+        elif tag == "main":
+            self.wrappers.update(self._around())
         self.anchors += tag == "a"
-        self.open.append((tag, weight + own, self.made, hidden or tag in HIDDEN))
+        self.open.append((tag, weight + own + names, self.made, hidden or tag in HIDDEN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -148,6 +167,28 @@ def margin(block: Block) -> float:
     return PRIOR + block.tags + LINKED * block.linked + LONG * min(1.0, len(block.text) / 200)
 
 
+def free_wrapped_text(page: PageBlocks) -> None:
+    """Take back what the names of wrappers count against the main text.
+
+    Wrappers are around a main element or around the longest article, unless more text
+    outside of articles passes as main text; the articles are then comments or teasers.
+    """
+    def free(wrappers: set[int]) -> None:
+        for block in page.blocks:
+            block.tags -= sum(page.against.get(number, 0.0) for number in wrappers.intersection(block.around))
+
+    free(page.wrappers)
+    lengths = Counter()
+    for block in page.blocks:
+        for number in page.articles.keys() & set(block.around):
+            lengths[number] += len(block.text)
+    if lengths:
+        article, length = max(lengths.items(), key=lambda x: (x[1], -x[0]))
+        outside = sum(len(b.text) for b in page.blocks if margin(b) > 0 and page.articles.keys().isdisjoint(b.around))
+        if length > outside:
+            free(set(page.articles[article]) - page.wrappers)
+
+
 def source_side(margins: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source in a minimum cut.
 
@@ -188,6 +229,8 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html or "")
     page.close()
+    if page.against:
+        free_wrapped_text(page)
     blocks, edges, last = page.blocks, [], {}
     for i, block in enumerate(blocks):
         if i:

@@ -195,3 +195,16 @@ def test_pieces_take_added_tokens_from_texts(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     table = spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")
     assert packing.pack(spark, table, vocabulary).first().doc_tokens == 2
+
+
+def test_layout_names_of_wrappers_do_not_empty_a_page():
+    text = "A long paragraph. " * 20
+    inside = f"<article><p>{text}</p></article><div class=sidebar><p>{text[:90]}</p></div>"
+    comments = "<section id=comments><article><p>I agree with this</p></article></section>"
+    for page in (
+        f"<body class='right-sidebar'>{inside}{comments}</body>",
+        f"<body><div class='layout sidebar'>{inside}</div>{comments}</body>",
+        f"<div class='content no-sidebar'><p>{text}</p></div>{comments}",
+        f"<div class='sidebar-left'><main><p>{text}</p></main></div>{comments}",
+    ):
+        assert html_text.main_text(page) == text.strip()
