@@ -3,11 +3,13 @@
 Lines go down a tree of fixed depth: by their number of words, then by their first words, with
 words that hold a digit taken as variable. Lines that end in the same leaf are compared word by word:
 a word that few documents have at its place is a variable field. What remains is the line's
-template, if enough of it is constant; otherwise the line stands for itself. A template of several
-documents is boilerplate and is dropped from all of them but the first.
+template, if enough of it is constant; otherwise the line stands for itself. Lines that are frequent
+as they are stand for themselves and are also cases of the templates found in their leaf. A template of
+several documents is boilerplate and is dropped from all of them but the first. So is a long line
+that two documents have word for word, which does not happen by chance.
 
 Counts are taken over documents (rows with the same id are one document, null ids together).
-Lines of fewer words than the tree is deep are always kept, as are empty lines.
+Lines of fewer words than the tree is deep are only compared as a whole. Empty lines are always kept.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from salesmart.llm.staging import free_name, staged
 
 LEAST_DOCUMENTS = 5
 LEADING_WORDS = 3
+LONG_LINE = 10
 LEAST_CONSTANT = 0.6
 VARIABLE = "<*>"
 
@@ -33,31 +36,46 @@ def masked(line: Column) -> Column:
     return F.when(F.regexp_like(line, F.lit(r"\d")), F.regexp_replace(line, r"[^\s\d]*+\d\S*+", VARIABLE)).otherwise(line)
 
 
+def exact_key(line: Column) -> Column:
+    """Stands for a single-spaced line word for word, apart from the keys of masked lines."""
+    return F.xxhash64(line, F.lit("exact"))
+
+
+def line_key(line: Column) -> Column:
+    """Stands for a single-spaced line with its variables masked; short lines are not masked."""
+    return F.xxhash64(F.when(F.substring_index(line, " ", LEADING_WORDS) == line, line).otherwise(masked(line)))
+
+
 def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc, words (text), leaf, line of every line long enough to be parsed."""
+    """doc, words (text), leaf (null for short lines), line, exact (null unless long) of every line that is not empty."""
     lines = docs.select(F.col(id_col).alias("doc"), F.explode(F.split(single_spaced(F.col(text_col)), "\n")).alias("line"))
     leading = F.substring_index("words", " ", LEADING_WORDS)
     spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
-    # Masking leaves the number of words as it is, so short lines go before it.
+    short = F.substring_index("line", " ", LEADING_WORDS) == F.col("line")
+    exact = F.when(F.substring_index("line", " ", LONG_LINE - 1) != F.col("line"), exact_key(F.col("line")))
     return (
         lines.select("doc", F.trim("line").alias("line"))
-        .where(F.substring_index("line", " ", LEADING_WORDS) != F.col("line"))
-        .select("doc", masked(F.col("line")).alias("words"))
-        .select("doc", "words", F.xxhash64(spaces, leading).alias("leaf"), F.xxhash64("words").alias("line"))
+        .where("line != ''")
+        .select("doc", F.when(short, F.col("line")).otherwise(masked(F.col("line"))).alias("words"), short.alias("short"), exact.alias("exact"))
+        .select("doc", "words", F.when(~F.col("short"), F.xxhash64(spaces, leading)).alias("leaf"), F.xxhash64("words").alias("line"), "exact")
     )
 
 
 def line_templates(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, least_documents: int) -> DataFrame:
-    """doc, line, template: each document's distinct lines and what they are a case of."""
+    """doc, line, template, exact: each document's distinct lines and what they are a case of, or (exact) word for word."""
     parsed = parsed_lines(docs, id_col, text_col)
-    seen = staged(spark, parsed.select("doc", "leaf", "line").distinct(), "line-keys")
-    lines = seen.groupBy("leaf", "line").agg(F.count("*").alias("n"))
+    keys = staged(spark, parsed.select("doc", "leaf", "line", "exact").distinct(), "line-keys")
+    seen = keys.select("doc", "leaf", "line").distinct()
+    lines = seen.where("leaf is not null").groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc").alias("one"))
     leaves = lines.groupBy("leaf").agg(F.sum("n").alias("in_leaf")).where(F.col("in_leaf") >= least_documents)
-    # Lines that recur as they are need no comparison; of the rest, only full leaves can hold a template.
-    compared = lines.where(F.col("n") < least_documents).join(leaves, "leaf").select("line", "n")
+    # Only full leaves with a line that does not recur as it is can hold a template to find.
+    rare = lines.where(F.col("n") < least_documents).select("leaf").distinct()
+    compared = lines.join(leaves, "leaf").join(rare, "leaf", "left_semi").select(F.col("line").alias("key"), "n", "one")
+    # The text comes from one document, so that a very common line is not gathered in one place.
     texts = (
-        parsed.select("leaf", "line", "words").join(compared, "line").groupBy("leaf", "line", "n")
-        .agg(F.first("words").alias("words"))
+        parsed.select("doc", "leaf", "line", "words")
+        .join(compared, (F.col("line") == F.col("key")) & F.col("doc").eqNullSafe(F.col("one")))
+        .groupBy("leaf", "line", "n").agg(F.first("words").alias("words"))
     )
     words = staged(
         spark,
@@ -69,14 +87,28 @@ def line_templates(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
         F.col("documents") >= least_documents
     )
     # Variable fields drop out of the join; the template is what is left, with its places.
-    general = (
+    constant = F.xxhash64("place", "word") % F.lit(2**40)
+    general = staged(
+        spark,
         words.join(common, ["leaf", "place", "word"]).groupBy("leaf", "line")
-        .agg(F.count("*").alias("constant"), F.sum(F.xxhash64("place", "word") % F.lit(2**40)).alias("constants"))
-        .join(words.groupBy("leaf", "line").agg(F.count("*").alias("size")), ["leaf", "line"])
-        .where(F.col("constant") >= LEAST_CONSTANT * F.col("size"))
-        .select("line", F.xxhash64("leaf", "constants").alias("general"))
+        .agg(F.count("*").alias("constant"), F.sum(constant).alias("constants"), F.sort_array(F.collect_set("place")).alias("places"))
+        .join(words.groupBy("leaf", "line").agg(F.count("*").alias("size"), F.first("n").alias("n")), ["leaf", "line"])
+        .where((F.col("n") < least_documents) & (F.col("constant") >= LEAST_CONSTANT * F.col("size")))
+        .select("leaf", "line", "places", F.xxhash64("leaf", "constants").alias("general")),
+        "line-general",
+    )
+    # A frequent line is a case of a template if it has the same words at the template's places.
+    frequent = words.where(F.col("n") >= least_documents).select("leaf", "line", "place", constant.alias("constant"))
+    frequent = frequent.groupBy("leaf", "line").agg(F.map_from_entries(F.collect_list(F.struct("place", "constant"))).alias("constants"))
+    total = F.aggregate("places", F.lit(0).cast("long"), lambda all_, place: all_ + F.element_at("constants", place))
+    cases = (
+        frequent.join(general.select("leaf", "places").distinct(), "leaf").select("line", F.xxhash64("leaf", total).alias("general"))
+        .distinct().join(general.select("general").distinct(), "general", "left_semi")
     )
-    return seen.join(general, "line", "left").select("doc", "line", F.coalesce("general", "line").alias("template"))
+    own = seen.join(general.select("line", "general"), "line", "left").select("doc", "line", F.coalesce("general", "line").alias("template"))
+    also = seen.join(cases, "line").select("doc", "line", F.col("general").alias("template"))
+    exact = keys.where("exact is not null").select("doc", F.col("exact").alias("line"), F.col("exact").alias("template"))
+    return own.unionByName(also).withColumn("exact", F.lit(False)).unionByName(exact.distinct().withColumn("exact", F.lit(True)))
 
 
 def drop_recurring_lines(
@@ -87,8 +119,11 @@ def drop_recurring_lines(
     before and dropped, whose names are returned too. A null text stays null, with no lines."""
     found = staged(spark, line_templates(spark, docs, id_col, text_col, least_documents), "line-templates")
     recurring = (
-        found.groupBy("template").agg(F.count_distinct("doc").alias("n"), F.min("doc").alias("first"))
-        .where(F.col("n") >= least_documents)
+        found.groupBy("template").agg(
+            (F.count_distinct("doc") + F.max(F.col("doc").isNull().cast("int"))).alias("n"), F.min("doc").alias("first"),
+            F.bool_and("exact").alias("exact"),
+        )
+        .where((F.col("n") >= least_documents) | F.col("exact") & (F.col("n") >= 2)).drop("exact")
     )
     dropped_name, lines_name, count_name = (free_name(docs, n) for n in ("dropped", "n_lines", "n_dropped"))
     dropped = (
@@ -96,7 +131,12 @@ def drop_recurring_lines(
         .groupBy("doc").agg(F.collect_set("line").alias(dropped_name)).withColumnRenamed("doc", free_name(docs, "doc"))
     )
     lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains(dropped_name, F.xxhash64(masked(F.trim(single_spaced(line))))))
+
+    def stays(line: Column) -> Column:
+        line = F.trim(single_spaced(line))
+        return ~F.array_contains(dropped_name, line_key(line)) & ~F.array_contains(dropped_name, exact_key(line))
+
+    kept = F.filter(lines, stays)
     joined = docs.join(dropped, F.col(id_col).eqNullSafe(F.col(dropped.columns[0])), "left")
     text = F.when(F.col(dropped_name).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     n_kept = F.when(F.col(dropped_name).isNull(), F.size(lines)).otherwise(F.size(kept))

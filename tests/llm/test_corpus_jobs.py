@@ -208,3 +208,17 @@ def test_layout_names_of_wrappers_do_not_empty_a_page():
         f"<div class='sidebar-left'><main><p>{text}</p></main></div>{comments}",
     ):
         assert html_text.main_text(page) == text.strip()
+
+
+def test_long_and_short_lines_recur_word_for_word(spark):
+    long = "this long line of 12 words stands in two documents as it is"
+    data = [(i, f"All rights reserved.\n\nown x{WORDS[i]}" + (f"\n{long}" if i < 2 else ""), "a", 0) for i in range(6)]
+    out, _, _ = line_templates.drop_recurring_lines(spark, spark.createDataFrame(data, SCHEMA))
+    texts = [r.text for r in out.orderBy("doc_id").collect()]
+    assert texts == [data[0][1], *(f"\nown x{WORDS[i]}" for i in range(1, 6))]
+
+
+def test_rare_cases_of_a_frequent_line_go_too(spark):
+    data = [(i, f"Welcome back to the forum {'Alice' if i < 20 else 'Bob'}", "a", 0) for i in range(23)]
+    out, _, _ = line_templates.drop_recurring_lines(spark, spark.createDataFrame(data, SCHEMA))
+    assert [r.doc_id for r in out.where("text != ''").collect()] == [0]
