@@ -1,19 +1,33 @@
-"""Tables in the Spark catalog: the partitioned fact table, the marts and the audit.
+"""The warehouse: the partitioned fact table, the marts and the audit, under one folder.
 
 The fact table is Parquet, partitioned by day on order_date; inside each write
 the rows are sorted by the cluster columns (category, store_id), so Parquet
 row-group statistics let a category filter skip data. Spark refuses
 ``partitionBy`` together with ``clusterBy``, so the cluster columns are recorded
 as a table property and checked before every load.
+
+The Spark catalog may end with the application, the warehouse does not. A small
+Parquet log beside the tables records where each table, and each replaced day of
+one, has its files. Opening the same folder again reads the log, discovers the
+partitions and enters the tables in the catalog.
+
+Nothing is overwritten. A new version of the marts, or of some days of the fact
+table, goes to a folder of its own, and one line in the log makes it the current
+one. So a job that stops midway changes nothing, and a result that was obtained
+before a refresh can still be read after it. Old versions stay until the
+warehouse's owner removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from salesmart.operators import marts as mart_ops
@@ -35,23 +49,39 @@ FACT_TABLE = "order_fact"
 AUDIT_TABLE = "load_audit"
 RUNS_TABLE = "pipeline_runs"
 
+# One line per table (``folder`` is null once it is dropped), per replaced day of a
+# partitioned table, and per mart and version. The last line of a table and day counts.
+LOG = T.StructType(
+    [
+        T.StructField("entry", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("columns", T.StringType()),
+        T.StructField("partitioned_by", T.StringType()),
+        T.StructField("clustered_by", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 
 class LayoutError(RuntimeError):
     """The target table is missing or not laid out as the loader requires."""
 
 
-def _sql_type(dtype) -> str:
-    return dtype.simpleString()
-
-
 class Warehouse:
-    """A catalog database whose tables live under one shared folder."""
+    """A catalog database whose tables live under one shared folder.
+
+    Tables that an earlier application left in the folder are found again.
+    """
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}'")
+        self._entries = 0
+        self._reopen()
 
     @classmethod
     def for_label(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -59,7 +89,8 @@ class Warehouse:
 
         Within one application the same label always maps to the same database
         and folder, so a rerun or a restart after a crash finds the tables the
-        last run left (the session catalog lives as long as the application).
+        last run left. Another application gets a folder of its own; to go on with
+        a warehouse later, name its database and folder yourself.
         """
         app = spark.sparkContext.applicationId
         digest = hashlib.sha1(f"{app}/{label}".encode()).hexdigest()[:12]
@@ -79,16 +110,94 @@ class Warehouse:
             return df.select(FACT_COLUMNS)
         return df
 
+    # stored tables --------------------------------------------------------
+
+    def log(self) -> DataFrame:
+        """Every line of the warehouse's log."""
+        try:
+            return self.spark.read.schema(LOG).parquet(f"{self.root}/_log")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG)
+
+    def _record(self, lines: list[dict]) -> None:
+        """Append lines to the log in one file, so that they count together or not at all."""
+        self._entries += 1
+        rows = [[{"entry": self._entries, **line}.get(f.name) for f in LOG.fields] for line in lines]
+        self.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+    def _reopen(self) -> None:
+        """Enter the stored tables in the catalog. The log has a few lines per table and refresh."""
+        lines = sorted(self.log().collect(), key=lambda line: line.entry)
+        self._entries = max((line.entry for line in lines), default=0)
+        tables = {line.table: line for line in lines if line.day is None}
+        days = {(line.table, line.day): line.folder for line in lines if line.day is not None}
+        for table, line in tables.items():
+            if self.exists(table) or line.folder is None:
+                continue
+            self._enter(line.asDict())
+            if line.partitioned_by:
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+                self._move_days(table, {day: folder for (t, day), folder in days.items() if t == table})
+
+    def _enter(self, line: dict) -> None:
+        partitioned = f"PARTITIONED BY ({line['partitioned_by']})" if line.get("partitioned_by") else ""
+        clustered = f"TBLPROPERTIES ('{CLUSTER_PROPERTY}' = '{line['clustered_by']}')" if line.get("clustered_by") else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name(line['table'])} ({line['columns']}) USING parquet "
+            f"{partitioned} LOCATION '{self.root}/{line['folder']}' {clustered}"
+        )
+
+    def _create(self, table: str, schema: T.StructType, partition: str | None = None, cluster: list[str] = []) -> None:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        line = {
+            "table": table, "folder": table, "columns": columns, "partitioned_by": partition,
+            "clustered_by": ",".join(cluster) or None,
+        }
+        self._enter(line)
+        self._record([line])
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        if not self.exists(table):
+            self._create(table, rows.schema)
+        rows.write.mode("append").format("parquet").saveAsTable(self.name(table))
+
+    def _move_days(self, table: str, folders: dict[dt.date, str]) -> None:
+        """Point the catalog's partitions at their current folders."""
+        known = {r[0].split("=")[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+        for day, folder in folders.items():
+            partition = f"PARTITION ({PARTITION_COLUMN} = DATE'{day}')"
+            change = f"{partition} SET LOCATION" if str(day) in known else f"ADD {partition} LOCATION"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {change} '{self.root}/{folder}'")
+
     # fact table ----------------------------------------------------------
 
     def create_fact_table(self, table: str = FACT_TABLE) -> None:
         """Create the empty partitioned fact table if it is missing."""
-        cols = ", ".join(f"{f.name} {_sql_type(f.dataType)}" for f in FACT.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COLUMN}) "
-            f"TBLPROPERTIES ('{CLUSTER_PROPERTY}' = '{','.join(CLUSTER_COLUMNS)}')"
-        )
+        if not self.exists(table):
+            self._create(table, FACT, PARTITION_COLUMN, CLUSTER_COLUMNS)
+
+    def replace_days(self, rows: DataFrame, days: list[dt.date], table: str = FACT_TABLE) -> None:
+        """Make ``rows`` the whole content of the given days; all other days keep their files.
+
+        The rows are written to a folder of their own first. The days change over together,
+        with the line in the log.
+        """
+        if not days:
+            return
+        folder = f"{table}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{folder}"
+        self._clustered(conform(rows, FACT, table)).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        written = self.spark.read.schema(FACT).parquet(path).select(PARTITION_COLUMN).distinct().collect()
+        filled = {r[0] for r in written}
+        if not filled <= set(days):
+            raise ValueError(f"rows of other days than those to be replaced: {sorted(filled - set(days))[:5]}")
+        # A day without rows gets a folder too: later appends must not meet its old files.
+        folders = {day: f"{folder}/{PARTITION_COLUMN}={day}" for day in days}
+        self._record([{"table": table, "day": day, "folder": f} for day, f in folders.items()])
+        self._move_days(table, folders)
+        self.spark.catalog.refreshTable(self.name(table))
 
     def migrate_flat_fact(self, source: DataFrame, table: str = FACT_TABLE) -> dict:
         """Copy a flat fact table into a new daily-partitioned, clustered table.
@@ -108,6 +217,7 @@ class Warehouse:
         except Exception:
             # Made just above: left in place, it would pass for a finished migration.
             self.spark.sql(f"DROP TABLE {self.name(table)}")
+            self._record([{"table": table}])
             raise
         result = {"table": self.name(table), "rows_copied": rows, "created": True, **self.layout(table)}
         log.info(
@@ -138,15 +248,15 @@ class Warehouse:
         would otherwise merge a small write into a single task that creates
         every daily file one by one.
         """
+        writer = self._clustered(rows).write.mode("append").format("parquet").partitionBy(PARTITION_COLUMN)
+        writer.saveAsTable(self.name(table))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
+        return (
             rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS, "order_id")
             .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
             .select(FACT_COLUMNS)
-            .write.mode("append")
-            .format("parquet")
-            .partitionBy(PARTITION_COLUMN)
-            .saveAsTable(self.name(table))
         )
 
     def layout(self, table: str = FACT_TABLE) -> dict:
@@ -192,74 +302,89 @@ class Warehouse:
         created = []
         for table, _key, schema in MARTS.values():
             if not self.exists(table):
-                cols = ", ".join(f"{f.name} {_sql_type(f.dataType)}" for f in schema.fields)
-                self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING parquet")
+                self._create(table, schema)
                 created.append(table)
         return created
 
-    def replace_marts(self, fact_table: str = FACT_TABLE) -> dict:
-        """Rebuild all four marts from the fact table with one scan and replace them.
+    def publish_marts(self, marts: dict[str, DataFrame], batch_id: int | None = None) -> None:
+        """Make the given marts the current version, all of them together.
+
+        They are written by one job, each to its own part of a new folder. ``batch_id``
+        says after which file's load the version was made.
+        """
+        self.create_marts()
+        rows = None
+        for mart, df in marts.items():
+            table, _key, schema = MARTS[mart]
+            one = conform(df, schema, table).withColumn("mart", F.lit(mart))
+            rows = one if rows is None else rows.unionByName(one, allowMissingColumns=True)
+        folder = f"marts/version={uuid.uuid4().hex[:12]}"
+        rows.coalesce(1).write.partitionBy("mart").parquet(f"{self.root}/{folder}")
+        lines = []
+        for mart in marts:
+            table, _key, schema = MARTS[mart]
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+            lines.append({"table": table, "folder": f"{folder}/mart={mart}", "columns": columns, "batch_id": batch_id})
+        self._record(lines)
+        for line in lines:
+            self.spark.sql(f"ALTER TABLE {self.name(line['table'])} SET LOCATION '{self.root}/{line['folder']}'")
+
+    def replace_marts(self, fact_table: str = FACT_TABLE) -> None:
+        """Rebuild all four marts from the fact table with one scan and publish them.
 
-        A mart whose new result is empty keeps its old contents.
+        An empty fact table leaves the marts as they are.
         """
-        rows = mart_ops.mart_rows(self.table(fact_table)).persist()
+        state = mart_ops.mart_state(self.table(fact_table)).persist()
         try:
-            sizes = {r["mart"]: r["n"] for r in rows.groupBy("mart").agg(F.count("*").alias("n")).collect()}
-
-            def write(mart: str) -> None:
-                table, _key, schema = MARTS[mart]
-                out = conform(mart_ops.mart_table(rows, mart), schema, table).coalesce(1)
-                out.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
-
-            # The four small writes are independent Spark jobs; submit them together.
-            non_empty = [m for m in MARTS if sizes.get(m)]
-            with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
-                list(pool.map(write, non_empty))
-            return {MARTS[m][0]: sizes.get(m, 0) for m in MARTS}
+            self.replace_marts_from_state(state, 0 if state.isEmpty() else 1)
         finally:
-            rows.unpersist()
+            state.unpersist()
 
-    def replace_marts_from_state(self, state: DataFrame, fact_rows: int) -> dict:
-        """Replace the four marts from a mart state (see ``marts.mart_state``).
+    def replace_marts_from_state(self, state: DataFrame, fact_rows: int, batch_id: int | None = None) -> None:
+        """Publish the four marts from a mart state (see ``marts.mart_state``).
 
         The state must describe the whole fact table, which has ``fact_rows``
         rows. An empty fact table leaves every mart's old contents in place.
         """
-        if not fact_rows:
-            return {MARTS[m][0]: 0 for m in MARTS}
-
-        def write(mart: str) -> None:
-            table, _key, schema = MARTS[mart]
-            out = conform(mart_ops.mart_from_state(state, mart), schema, table).coalesce(1)
-            out.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
-
-        with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
-            list(pool.map(write, MARTS))
-        return {MARTS[m][0]: None for m in MARTS}
+        if fact_rows:
+            self.publish_marts({mart: mart_ops.mart_from_state(state, mart) for mart in MARTS}, batch_id)
 
     def write_mart(self, mart: str, rows: DataFrame) -> None:
-        """Replace one mart table with ``rows`` (held to its schema); empty rows keep it."""
-        table, _key, schema = MARTS[mart]
+        """Publish one mart (held to its schema); empty rows keep the current one."""
         rows = rows.persist()
         try:
             if not rows.isEmpty():
-                out = conform(rows, schema, table).coalesce(1)
-                out.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+                self.publish_marts({mart: rows})
         finally:
             rows.unpersist()
 
     def replace_daily_dates(self, refreshed: DataFrame) -> None:
-        """Replace only the given dates' rows of the daily mart, keeping all others.
-
-        The new mart is checkpointed first (a small table: one row per day), which
-        cuts its lineage from the table it overwrites.
-        """
+        """Replace only the given dates' rows of the daily mart, keeping all others."""
         from salesmart.plans.load_plan import replace_dates
 
-        table, _key, schema = MARTS["daily"]
-        merged = replace_dates(self.table(table), refreshed).checkpoint(eager=True)
-        conform(merged, schema, table).coalesce(1).write.mode("overwrite").format("parquet").saveAsTable(
-            self.name(table)
+        self.publish_marts({"daily": replace_dates(self.table(MARTS["daily"][0]), refreshed)})
+
+    def mart_versions(self) -> DataFrame:
+        """Every published mart, read from its stored files: version (from 0), batch_id, mart, row_count,
+        order_count and net_sales."""
+        log = self.log().where(F.col("folder").startswith("marts/version="))
+        versions = log.select(
+            F.dense_rank().over(Window.orderBy("entry")).alias("version"),
+            "batch_id",
+            F.regexp_extract("folder", "version=([^/]+)", 1).alias("_folder"),
+            F.regexp_extract("folder", "mart=(.+)", 1).alias("mart"),
+        )
+        columns = "order_count bigint, net_sales decimal(38,2), version string, mart string"
+        stored = self.spark.read.schema(columns).parquet(f"{self.root}/marts").withColumnRenamed("version", "_folder")
+        sums = stored.groupBy("_folder", "mart").agg(
+            F.count("*").alias("row_count"), F.sum("order_count").alias("order_count"), F.sum("net_sales").alias("net_sales")
+        )
+        return versions.join(sums, ["_folder", "mart"], "left").select(
+            (F.col("version") - 1).cast("int").alias("version"),
+            "batch_id",
+            "mart",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "order_count")],
+            F.coalesce("net_sales", F.lit(0)).cast("decimal(38,2)").alias("net_sales"),
         )
 
     # audit -----------------------------------------------------------------
@@ -267,10 +392,10 @@ class Warehouse:
     def append_audit(self, record: dict) -> None:
         """Append one load-audit row (one per batch run, success or failure)."""
         row = [record.get(f.name) for f in LOAD_AUDIT.fields]
-        self.spark.createDataFrame([row], LOAD_AUDIT).coalesce(1).write.mode("append").format(
-            "parquet"
-        ).saveAsTable(self.name(AUDIT_TABLE))
+        self._append(AUDIT_TABLE, self.spark.createDataFrame([row], LOAD_AUDIT).coalesce(1))
 
     def append_runs(self, runs: DataFrame) -> None:
-        """Append run audit records built from a step attempt log."""
-        runs.write.mode("append").format("parquet").saveAsTable(self.name(RUNS_TABLE))
+        """Add the run records that the table does not have yet, one per run_id."""
+        if self.exists(RUNS_TABLE):
+            runs = runs.join(self.table(RUNS_TABLE).select("run_id"), "run_id", "left_anti").select(runs.columns)
+        self._append(RUNS_TABLE, runs)

@@ -273,9 +273,9 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one record per load run and append the records to a run audit table."""
+    """Build one record per load run and add those that the run audit table lacks."""
     records = runlog.run_audit(_attempts(spark, data_dir))
-    wh = Warehouse.for_label(spark, f"{data_dir}/run-audit/{uuid.uuid4().hex}")
+    wh = Warehouse.for_label(spark, f"{data_dir}/run-audit")
     wh.append_runs(records)
     return wh.table(RUNS_TABLE)
 
