@@ -81,7 +81,9 @@ def changed_resends(typed: DataFrame, fact: DataFrame) -> DataFrame:
             F.max(c).alias(f"_hi_{c}"),
             F.count_if(F.col(c).isNull()).alias(f"_nul_{c}"),
         ]
-    per_id = fact.groupBy("order_id").agg(*aggs)
+    # Only the orders that the feed sends again are compared.
+    sent = typed.select("order_id").where("order_id is not null").distinct()
+    per_id = fact.join(sent, "order_id", "left_semi").groupBy("order_id").agg(*aggs)
     joined = typed.where(F.col("order_id").isNotNull()).join(per_id, "order_id", "inner")
     flags = []
     for c in COMPARED_COLUMNS:

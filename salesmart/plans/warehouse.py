@@ -158,7 +158,8 @@ class Warehouse:
         self._enter(line)
         self._record([line])
 
-    def _append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append to a table, which is created from the rows' columns if it is missing."""
         if not self.exists(table):
             self._create(table, rows.schema)
         rows.write.mode("append").format("parquet").saveAsTable(self.name(table))
@@ -178,17 +179,21 @@ class Warehouse:
         if not self.exists(table):
             self._create(table, FACT, PARTITION_COLUMN, CLUSTER_COLUMNS)
 
-    def replace_days(self, rows: DataFrame, days: list[dt.date], table: str = FACT_TABLE) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: list[dt.date], table: str = FACT_TABLE, arranged: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of the given days; all other days keep their files.
 
         The rows are written to a folder of their own first. The days change over together,
-        with the line in the log.
+        with the line in the log. ``arranged`` rows are written in the partitions and order
+        they come in.
         """
         if not days:
             return
         folder = f"{table}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
-        self._clustered(conform(rows, FACT, table)).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        rows = conform(rows, FACT, table)
+        (rows if arranged else self._clustered(rows)).write.partitionBy(PARTITION_COLUMN).parquet(path)
         written = self.spark.read.schema(FACT).parquet(path).select(PARTITION_COLUMN).distinct().collect()
         filled = {r[0] for r in written}
         if not filled <= set(days):
@@ -392,10 +397,10 @@ class Warehouse:
     def append_audit(self, record: dict) -> None:
         """Append one load-audit row (one per batch run, success or failure)."""
         row = [record.get(f.name) for f in LOAD_AUDIT.fields]
-        self._append(AUDIT_TABLE, self.spark.createDataFrame([row], LOAD_AUDIT).coalesce(1))
+        self.append(AUDIT_TABLE, self.spark.createDataFrame([row], LOAD_AUDIT).coalesce(1))
 
     def append_runs(self, runs: DataFrame) -> None:
         """Add the run records that the table does not have yet, one per run_id."""
         if self.exists(RUNS_TABLE):
             runs = runs.join(self.table(RUNS_TABLE).select("run_id"), "run_id", "left_anti").select(runs.columns)
-        self._append(RUNS_TABLE, runs)
+        self.append(RUNS_TABLE, runs)

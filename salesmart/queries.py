@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import conform as conform_ops
 from salesmart.operators import enrich as enrich_ops
 from salesmart.operators import feed_checks, incremental, marts, normalize, quality, reports, runlog
-from salesmart.plans import jobs
+from salesmart.plans import jobs, upkeep
 from salesmart.plans.load_plan import SequentialLoadPlan
 from salesmart.plans.warehouse import FACT_TABLE, RUNS_TABLE, Warehouse
 from salesmart.schemas import MARTS
@@ -382,3 +382,33 @@ def crash_recovery_load(spark: SparkSession, data_dir: str) -> DataFrame:
             raise RuntimeError("the load ran through instead of stopping after an append")
     jobs.LoadJob(wh, gated=True, job_name="sales_load_restart").run(feed)
     return wh.table(FACT_TABLE)
+
+
+def order_corrections_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then apply the corrected re-sends that the insert-only load skips."""
+    wh = _fresh_warehouse(spark, data_dir, "corrections")
+    feed = tables.read_feed(spark, data_dir)
+    jobs.LoadJob(wh, gated=True).run(feed)
+    upkeep.apply_corrections(wh, feed)
+    return wh.table(FACT_TABLE)
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then merge the small files that its appends left in each day."""
+    wh = _fresh_warehouse(spark, data_dir, "compaction")
+    jobs.LoadJob(wh, gated=True).run(tables.read_feed(spark, data_dir))
+    return upkeep.compact_fact(wh)
+
+
+def mart_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed and read back every version of the marts that was published on the way."""
+    wh = _fresh_warehouse(spark, data_dir, "versions")
+    wh.replace_marts()
+    jobs.LoadJob(wh, gated=True).run(tables.read_feed(spark, data_dir))
+    return wh.mart_versions()
+
+
+def dead_letter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead-letter table after the rejected files' broken lines were added to it."""
+    wh = Warehouse.for_label(spark, f"{data_dir}/dead-letters")
+    return upkeep.set_aside_broken_lines(wh, tables.read_feed(spark, data_dir))
