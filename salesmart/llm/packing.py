@@ -55,6 +55,17 @@ def load_encoding(vocabulary: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding, vocabulary: str, text: str) -> np.ndarray:
+    """The text's ids. Very long white space exceeds what the fast encoder can match; the
+    vocabulary's own tokenizer then gives the same ids, more slowly."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def cut(ids: np.ndarray, window: int) -> list[tuple[int, int, int, int]]:
     """(start, length, crc32 of the ids, number of ids in all) of each piece."""
     ids = ids.astype("<u4")
@@ -75,7 +86,7 @@ def token_pieces(docs: DataFrame, text_col: str, vocabulary: str, window: int, e
         for batch in batches:
             rows, pieces = [], []
             for i, body in enumerate(batch.pop(text)):
-                ids = np.append(encoding.encode_to_numpy(body, allowed_special="all"), end_id)
+                ids = np.append(token_ids(encoding, vocabulary, body), end_id)
                 found = cut(ids, window)
                 rows += [i] * len(found)
                 pieces += found
