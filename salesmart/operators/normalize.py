@@ -11,16 +11,17 @@ from salesmart.functions.parsing import (
     parse_price,
     parse_whole_quantity,
 )
-from salesmart.schemas import LINE_KEY, TEXT_COLUMNS, TYPED_LINE
+from salesmart.schemas import LINE_KEY, ORDER_COLUMNS, TEXT_COLUMNS, TYPED_LINE
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per (batch_id, line_no): a line landed twice is a copy and counts once.
 
-    This is a shuffle on a high-cardinality key, so no single batch or hot
-    order id concentrates in one task; copies collapse map-side first.
+    Copies agree in everything but the time they were landed, so they are equal rows
+    without it. That is a hash aggregate, with no sort, whose shuffle spreads every
+    batch and order id over all tasks; copies collapse map-side first.
     """
-    return feed.dropDuplicates(LINE_KEY)
+    return feed.select(*LINE_KEY, *ORDER_COLUMNS).distinct()
 
 
 def type_lines(lines: DataFrame) -> DataFrame:

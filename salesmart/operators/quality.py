@@ -16,15 +16,11 @@ so a hot batch or a flood of null ids never lands in one task.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import ORDER_COLUMNS
 
-log = logging.getLogger("salesmart")
-
 NULL_COUNTS = [f"null_{c}" for c in ORDER_COLUMNS]
 RULE_COUNTS = ["invalid_quantity", "invalid_price", "invalid_discount"]
 REPORT_COLUMNS = NULL_COUNTS + RULE_COUNTS + ["duplicate_orders", "total_errors", "status"]
@@ -120,13 +116,10 @@ def check_gate(batch_id, report: dict) -> None:
         raise BatchRejected(batch_id, report)
 
 
-def log_rejections(batch_reports: DataFrame) -> None:
-    """Hold every failing report (one row per file) to the gate and log the error it raises."""
-    for row in batch_reports.where(F.col("status") != "PASS").collect():
-        try:
-            check_gate(row["batch_id"], row.asDict())
-        except BatchRejected as rejected:
-            log.warning("%s", rejected)
+def rejections(batch_reports: DataFrame) -> list[BatchRejected]:
+    """The error of every file that fails, with its report, in order of batch_id; one row per file is read."""
+    failing = batch_reports.where("status != 'PASS'").orderBy("batch_id").collect()
+    return [BatchRejected(row["batch_id"], row.asDict()) for row in failing]
 
 
 def admit_passing_batches(enriched: DataFrame, batch_reports: DataFrame) -> DataFrame:

@@ -9,19 +9,22 @@ in a warehouse under the session's shared work folder (``spark.checkpoint.dir``)
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import conform as conform_ops
 from salesmart.operators import enrich as enrich_ops
-from salesmart.operators import feed_checks, incremental, marts, normalize, quality, reports, runlog
+from salesmart.operators import customers, feed_checks, incremental, marts, normalize, quality, reports, runlog
 from salesmart.plans import jobs, upkeep
 from salesmart.plans.load_plan import SequentialLoadPlan
 from salesmart.plans.warehouse import FACT_TABLE, RUNS_TABLE, Warehouse
 from salesmart.schemas import MARTS
 from salesmart.sources import tables
 
+log = logging.getLogger("salesmart")
+
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.normalize_types(tables.read_feed(spark, data_dir))
@@ -78,11 +81,19 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_quality_report(_typed(spark, data_dir))
 
 
-def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the files that pass; each rejected file is logged with its report."""
+def dq_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Lines of the files that pass.
+
+    Each rejected file has an error with its report. They are logged, or with ``strict``
+    raised together.
+    """
     typed = _typed(spark, data_dir)
     reports_by_file = quality.batch_quality_report(typed)
-    quality.log_rejections(reports_by_file)
+    errors = quality.rejections(reports_by_file)
+    if strict and errors:
+        raise ExceptionGroup("files rejected by the quality gate", errors)
+    for error in errors:
+        log.warning("%s", error)
     return quality.admit_passing_batches(enrich_ops.enrich(typed), reports_by_file)
 
 
@@ -412,3 +423,10 @@ def dead_letter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table after the rejected files' broken lines were added to it."""
     wh = Warehouse.for_label(spark, f"{data_dir}/dead-letters")
     return upkeep.set_aside_broken_lines(wh, tables.read_feed(spark, data_dir))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Different customers of every trailing ``days`` days, from summaries stored per day."""
+    wh = Warehouse.for_label(spark, f"{data_dir}/customers/{uuid.uuid4().hex}")
+    wh.append(customers.SUMMARY_TABLE, customers.day_summaries(_fact(spark, data_dir)))
+    return customers.rolling_active_customers(wh.table(customers.SUMMARY_TABLE), days)

@@ -7,7 +7,6 @@ caller needs (Catalyst prunes further) and a reordered file still binds right.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.schemas import FACT_COLUMNS, FEED_RAW
 
@@ -36,9 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order feed under its declared schema, fields bound by name."""
-    df = read_table(spark, data_dir, "order_feed")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_RAW.fields])
+    """The raw order feed, read under its declared schema; fields bind by name."""
+    return spark.read.schema(FEED_RAW).parquet(table_path(data_dir, "order_feed"))
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
