@@ -216,3 +216,15 @@ def mart_from_state(state: DataFrame, mart: str) -> DataFrame:
         [key_col.cast(schema.fields[0].dataType).alias(key)]
         + [cols[f.name].cast(f.dataType).alias(f.name) for f in schema.fields[1:]]
     )
+
+
+def rows_of_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Stored mart tables in the long shape of ``mart_rows``; measures that a mart lacks are null."""
+    types = {"total_quantity": "bigint", "gross_sales": MART_MONEY, "total_discount": MART_MONEY}
+    rows = None
+    for mart, table in tables.items():
+        lacking = {c: F.lit(None).cast(t) for c, t in types.items() if c not in table.columns}
+        key = F.col(MARTS[mart][1]).cast("string")
+        one = table.withColumns({**lacking, "mart": F.lit(mart), "key_value": key}).select(MART_ROW_COLUMNS)
+        rows = one if rows is None else rows.unionByName(one)
+    return rows

@@ -240,11 +240,15 @@ class Warehouse:
         self._write_clustered(conform(rows, FACT, table), table)
         return self.table(table).count()
 
-    def append_fact(self, rows: DataFrame, table: str = FACT_TABLE) -> None:
-        """Append conformed rows to the fact table, laid out like the migration."""
-        self._write_clustered(conform(rows, FACT, table), table)
+    def append_fact(self, rows: DataFrame, table: str = FACT_TABLE, arranged: bool = False) -> None:
+        """Append conformed rows to the fact table, laid out like the migration.
+
+        ``arranged`` rows already lie together by day and cluster columns. They are sorted
+        within their tasks, not shuffled.
+        """
+        self._write_clustered(conform(rows, FACT, table), table, arranged)
 
-    def _write_clustered(self, rows: DataFrame, table: str) -> None:
+    def _write_clustered(self, rows: DataFrame, table: str, arranged: bool = False) -> None:
         """Append rows partitioned by day and sorted by the cluster columns.
 
         Range partitioning on (order_date, category, store_id, order_id) gives each
@@ -253,16 +257,14 @@ class Warehouse:
         would otherwise merge a small write into a single task that creates
         every daily file one by one.
         """
-        writer = self._clustered(rows).write.mode("append").format("parquet").partitionBy(PARTITION_COLUMN)
+        writer = self._clustered(rows, arranged).write.mode("append").format("parquet").partitionBy(PARTITION_COLUMN)
         writer.saveAsTable(self.name(table))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS, "order_id")
-            .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
-            .select(FACT_COLUMNS)
-        )
+    def _clustered(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        if not arranged:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, PARTITION_COLUMN, *CLUSTER_COLUMNS, "order_id")
+        return rows.sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS).select(FACT_COLUMNS)
 
     def layout(self, table: str = FACT_TABLE) -> dict:
         cols = self.spark.catalog.listColumns(self.name(table))

@@ -341,10 +341,12 @@ def cluster_filter_sum(spark: SparkSession, data_dir: str, category: str = "Elec
 
 
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and replace the four marts from the fact table; returns them in one table."""
-    wh = _fresh_warehouse(spark, data_dir, "marts")
-    wh.replace_marts(FACT_TABLE)
-    return marts.mart_rows(wh.table(FACT_TABLE))
+    """Rebuild and replace the four marts with one scan of order_fact; returns them in one table."""
+    wh = Warehouse.for_label(spark, f"{data_dir}/marts")
+    wh.create_marts()
+    state = marts.mart_state(_fact(spark, data_dir)).checkpoint()
+    wh.replace_marts_from_state(state, state.count())
+    return marts.rows_of_tables({mart: wh.table(table) for mart, (table, _key, _schema) in MARTS.items()})
 
 
 def sales_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

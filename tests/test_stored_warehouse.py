@@ -111,3 +111,8 @@ def test_a_second_application_goes_on_with_the_stored_tables(spark, wh):
     assert ids(after) == [*range(1, 7), *range(100, 109)]
     assert {r.batch_id: r.new_records for r in after.table(AUDIT_TABLE).collect()} == {10: 3, 11: 3}
     assert sorted(after.table("store_sales").collect()) == sorted(marts.store_sales(after.table(FACT_TABLE)).collect())
+
+
+def test_appending_arranged_rows_needs_no_shuffle(wh):
+    rows = wh._clustered(wh.table(FACT_TABLE), arranged=True)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
