@@ -137,7 +137,7 @@ class SequentialLoadPlan:
         touched_old = fact.select(FACT_COLUMNS).join(dates, "order_date", "left_semi")
         return marts.daily_sales(touched_old.unionByName(appended))
 
-    def ungated_outcome(self, fact: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, set]:
+    def ungated_outcome(self, fact: DataFrame) -> tuple[DataFrame, set]:
         """The ungated load (no quality gate) planned set-based.
 
         Without the gate a file may carry null or repeated ids; its new lines are
@@ -165,9 +165,8 @@ class SequentialLoadPlan:
         )
         batches = {r["batch_id"]: r["load_order"] for r in self.reports.select("batch_id", "load_order").collect()}
         failing: set = set()
-        rounds = max_rounds or len(batches) + 1
         try:
-            for _ in range(rounds):
+            while True:
                 new = self._ungated_new_lines(spark, tagged, set(batches) - failing)
                 computed = {
                     r["batch_id"]
