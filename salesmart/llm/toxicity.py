@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made, one of words that toxic texts use in many different
-surroundings and other texts hardly ever, and one of as many bytes of ordinary words. Every
+Two zstandard dictionaries are trained, one on the passages that mark a text as toxic and one, of
+the same size, on ordinary text. A passage marks a text if toxic texts have it in many different
+surroundings and other texts hardly ever. Every
 window of a few words is compressed with both: the fewer bytes the toxic dictionary needs
 compared with the other, the more toxic the window. Both dictionaries end with the same lead-in,
 which every window starts with, so that windows are always compressed, never stored, and one short match
@@ -9,7 +10,8 @@ shows in the length. The differences of all windows give a text's score by a log
 fitted on the training texts.
 
 Counting surroundings instead of texts keeps copies of a toxic text from making its ordinary
-words look toxic.
+words look toxic. A null or empty text has no windows and gets the score of a text in which nothing
+stands out. Rows with the same id are scored each on its own, and other columns are not read.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,8 @@ LEAD = " the measure of all things is "
 WINDOW_WORDS = 4
 LEVEL, SHORTEST_MATCH = 3, 6
 LEAST_ODDS = 3.0
+DICTIONARY_BYTES, SEGMENT, SHARED = 4096, 32, 6
+ORDINARY_SAMPLES = 30_000
 WORDS = re.compile(r"\w+")
 
 
@@ -43,25 +48,44 @@ def surroundings(texts: Iterable[str]) -> Counter:
     return Counter(word for word, _, _ in seen)
 
 
-def dictionaries(toxic: Iterable[str], ordinary: Iterable[str]) -> tuple[str, str]:
-    """The text of the toxic and of the ordinary dictionary."""
+def marking_words(toxic: Iterable[str], ordinary: Iterable[str]) -> set[str]:
+    """Words whose share among toxic texts is far above that among others, by more than chance explains."""
     a, b = surroundings(toxic), surroundings(ordinary)
-    a.pop("", None), b.pop("", None)
     na, nb = sum(a.values()) + 1, sum(b.values()) + 1
-    least = max(4, 1e-5 * na)
-    odds = {w: np.log((n + 0.5) / na) - np.log((b[w] + 0.5) / nb) for w, n in a.items() if n >= least}
-    found = sorted((w for w in odds if odds[w] > LEAST_ODDS), key=lambda w: (a[w], w))
-    marked = " " + " ".join(found) + " "
-    usual = sorted((w for w in b if w not in odds or odds[w] <= LEAST_ODDS), key=lambda w: (-b[w], w))
-    usual = usual[len(usual) // 10 :]  # the most frequent words are too short to fill anything
-    return marked + LEAD, (" " + " ".join(usual))[: len(marked)] + LEAD
+    least = {w: (n - np.sqrt(n)) / na for w, n in a.items() if w and n > 4}
+    return {w for w, share in least.items() if np.log(share) - np.log((b[w] + np.sqrt(b[w]) + 1) / nb) > LEAST_ODDS}
 
 
-def compressor(dictionary: str):
+def trained(samples: list[bytes], size: int) -> bytes:
+    """A dictionary of at most ``size`` bytes; samples too few to train on are the dictionary themselves."""
+    import zstandard
+
+    try:
+        return zstandard.train_dictionary(size, samples, k=SEGMENT, d=SHARED).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(dict.fromkeys(samples))[:size]
+
+
+def dictionaries(toxic: Iterable[str], ordinary: Iterable[str]) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary.
+
+    A toxic sample is a marking word twice in a row, so that its segment holds it with the spaces around it.
+    """
+    marks = marking_words(toxic, ordinary)
+    marking = (w for t in toxic for w in WORDS.findall(t.lower()) if w in marks)
+    marked = trained([f" {w} {w} ".encode("utf-8", "replace") for w in marking], DICTIONARY_BYTES)
+    every = sum(len(WORDS.findall(t)) for t in ordinary) // ORDINARY_SAMPLES + 1
+    words = (w for t in ordinary for w in WORDS.findall(t.lower()))
+    samples = [f" {w} ".encode("utf-8", "replace") for w in islice(words, 0, None, every)]
+    usual = trained(samples, max(256, len(marked))) if marked else b""
+    return marked + LEAD.encode(), usual + LEAD.encode()
+
+
+def compressor(dictionary: bytes):
     """Length in bytes of a text compressed with ``dictionary``, without frame extras."""
     import zstandard
 
-    data = zstandard.ZstdCompressionDict(dictionary.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     how = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, min_match=SHORTEST_MATCH,
         write_content_size=0, write_checksum=0, write_dict_id=0,
@@ -72,8 +96,8 @@ def compressor(dictionary: str):
 
 @dataclass
 class CompressionDistance:
-    toxic: str
-    ordinary: str
+    toxic: bytes
+    ordinary: bytes
     weights: np.ndarray
 
     def features(self, texts: Iterable[str]) -> np.ndarray:
