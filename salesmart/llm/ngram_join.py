@@ -112,13 +112,22 @@ def possible(percent: int) -> Column:
     return (100 + percent) * F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib")) >= percent * (F.col("na") + F.col("nb"))
 
 
-def whole_sets(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """row, tokens: the whole sets of ``rows`` (row, id, s1, s2), made again from their texts.
+def wanted_texts(rows: DataFrame, texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """row, s1, s2, text: the text of each of ``rows`` (row, id, mark, s1, s2), once.
 
-    A text is found by its id, and by its fingerprint where rows repeat an id.
+    A text is found by its id and its ``mark``. Only ids in ``repeated`` (of) can have the same text
+    twice, so only their texts are shuffled to leave out copies.
     """
-    texts = docs.select(F.col(id_col).alias("of"), F.col(text_col).alias("text")).join(rows, F.col("of").eqNullSafe(F.col("id")))
+    same = F.col("id").eqNullSafe(F.col("of"))
+    once = texts.join(repeated, same, "left_anti")
+    often = texts.join(repeated, same, "left_semi").dropDuplicates(["id", "mark"])
+    rows = rows.select("row", F.col("id").alias("of"), F.col("mark").alias("at"), "s1", "s2")
+    found = [part.join(rows, same & (F.col("mark") == F.col("at"))).select("row", "s1", "s2", "text") for part in (once, often)]
+    return found[0].unionByName(found[1])
 
+
+def whole_sets(texts: DataFrame, width: int) -> DataFrame:
+    """row, tokens: the whole sets of ``texts`` (row, s1, s2, text)."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, s1, s2, text = (c.to_pylist() for c in batch.columns)
@@ -128,7 +137,7 @@ def whole_sets(rows: DataFrame, docs: DataFrame, id_col: str, text_col: str, wid
                 names=["row", "tokens"],
             )
 
-    return texts.select("row", "s1", "s2", "text").mapInArrow(whole, "row long, tokens array<long>")
+    return texts.mapInArrow(whole, "row long, tokens array<long>")
 
 
 def first_tokens(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
@@ -180,6 +189,7 @@ def near_duplicates(
     ``row_col``, a unique number in ``docs``, or one given here; ``component`` is the smallest of a group.
     """
     named = docs.select(F.col(id_col).alias("id"), (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), F.col(text_col).alias("text"))
+    named = named.withColumn("mark", F.xxhash64("text"))
     frequent = most_frequent(token_counts(docs, text_col, width))
     marks = staged(spark, token_sets(named, "text", width, percent, frequent), "near-marks")
     classes = staged(spark, marks.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("row").alias("first_row")), "near-classes")
@@ -187,8 +197,9 @@ def near_duplicates(
     # A partner has at least this share of a set's size, and so asks for at least this many shared tokens.
     asked = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 20))
     open_rows = shared_tokens(own, "first").groupBy("row", "n").agg(F.count("*").alias("common")).where(F.col("common") >= asked).select("row")
-    sets = whole_sets(marks.join(open_rows, "row", "left_semi").select("row", "id", "s1", "s2"), docs, id_col, text_col, width)
-    sets = staged(spark, sets.dropDuplicates(["row"]), "near-sets")
+    repeated = staged(spark, marks.groupBy(F.col("id").alias("of")).count().where("count > 1").select("of"), "near-repeated-ids")
+    wanted = marks.join(open_rows, "row", "left_semi").select("row", "id", "mark", "s1", "s2")
+    sets = staged(spark, whole_sets(wanted_texts(wanted, named.select("id", "mark", "text"), repeated), width), "near-sets")
     short = F.shiftright(F.shiftleft("token", 32), 32).cast("int")  # the low 32 bits, as in first_tokens
     frequent = most_frequent(sets.select(F.explode("tokens").alias("token")).select(short.alias("token"), F.lit(1).alias("n")))
     first = staged(spark, first_tokens(sets, frequent, percent), "near-first")
