@@ -5,7 +5,9 @@ links and length gives each block a cost for being left out and a cost for being
 capacities to the source and to the sink. Blocks next to each other, and blocks of the
 same parent, are tied by smoothness edges, stronger the closer they are in the document
 tree. Class names of a wrapper around the main article describe the page's layout ("right-sidebar"), so
-they do not count against what is inside. The maximum flow finds the cheapest labelling: blocks on the source side are the text.
+they do not count against what is inside; nor does a name such as "share-prices" around a whole
+paragraph of an article. A page without an article or main element is taken for text where nothing speaks
+against it. The maximum flow finds the cheapest labelling: blocks on the source side are the text.
 
 A block is the text between two tags that are not inline; its white space becomes single
 spaces. Blocks are joined by line feeds in page order. A null or textless page has an empty text.
@@ -35,6 +37,7 @@ HIDDEN = frozenset("head script style noscript template textarea select option b
 # Weights of the classifier: for (above 0) or against a block being main text.
 TAG_WEIGHTS = {
     "article": 4.0, "main": 4.0, "p": 1.0, "h1": 1.0, "h2": 0.5, "h3": 0.5, "pre": 1.0, "blockquote": 1.0, "figcaption": 0.5,
+    "li": 0.5, "td": 0.5, "th": 0.5, "dt": 0.5, "dd": 0.5, "caption": 0.5,
     "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "header": -4.0, "menu": -9.0, "dialog": -9.0, "address": -2.0,
 }
 NAME_WEIGHTS = {
@@ -51,8 +54,11 @@ ROLE_WEIGHTS = {
     "main": 4.0, "article": 4.0, "navigation": -9.0, "banner": -9.0, "contentinfo": -9.0, "complementary": -9.0,
     "search": -9.0, "alert": -9.0, "dialog": -9.0, "form": -9.0, "menu": -9.0,
 }
-PRIOR, LINKED, LONG = -0.5, -4.0, 1.5
+PRIOR, PLAIN_PRIOR, LINKED, LONG = -0.5, 0.1, -4.0, 1.5
 NEXT, SIBLING = 0.3, 0.6
+LEAST_FLOW = 1e-9
+# Names of small tools; an element with this much unlinked text in one block is not one.
+TOOL_NAMES, TOOL_TEXT = frozenset(("share", "social", "search")), 60
 NAME_PARTS = re.compile(r"[a-z]+")
 # Names that say what else a page has or lacks, such as "no-sidebar".
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|without|has|with|hide)[-_]\S+")
@@ -81,6 +87,7 @@ class PageBlocks(HTMLParser):
         self.against: dict[int, float] = {}  # weights below 0 of elements' names
         self.articles: dict[int, tuple[int, ...]] = {}  # what is around each article
         self.wrappers: set[int] = set()  # what is around a main element
+        self.tools: set[int] = set()  # elements inside articles that only a tool's name counts against
 
     def flush(self) -> None:
         if self.parts:
@@ -120,10 +127,12 @@ class PageBlocks(HTMLParser):
         own = TAG_WEIGHTS.get(tag, 0.0)
         if tag == "header" and (weight > 0 or any(above in ("article", "main") for above, *_ in self.open)):
             own = 0.0  # the heading of an article, not of the site
-        names = 0.0
+        names, unwanted = 0.0, set()
         for name, value in attrs:
             if name in ("class", "id") and value:
-                parts = [NAME_WEIGHTS.get(x, 0.0) for x in NAME_PARTS.findall(LAYOUT_NAMES.sub(" ", value.lower()))]
+                words = NAME_PARTS.findall(LAYOUT_NAMES.sub(" ", value.lower()))
+                parts = [NAME_WEIGHTS.get(x, 0.0) for x in words]
+                unwanted.update(x for x, part in zip(words, parts) if part < 0)
                 names += min([0.0, *parts]) or max([0.0, *parts])
             elif name == "role":
                 own += ROLE_WEIGHTS.get((value or "").lower(), 0.0)
@@ -134,6 +143,8 @@ class PageBlocks(HTMLParser):
             names = 0.0
         elif names < 0:
             self.against[self.made] = names
+            if unwanted <= TOOL_NAMES and any(above in ("article", "main") for above, *_ in self.open):
+                self.tools.add(self.made)
         if tag == "article":
             self.articles[self.made] = self._around()
         elif tag == "main":
@@ -162,9 +173,9 @@ class PageBlocks(HTMLParser):
         self.flush()
 
 
-def margin(block: Block) -> float:
+def margin(block: Block, prior: float = PRIOR) -> float:
     """Above 0 if the classifier holds the block, on its own, for main text."""
-    return PRIOR + block.tags + LINKED * block.linked + LONG * min(1.0, len(block.text) / 200)
+    return prior + block.tags + LINKED * block.linked + LONG * min(1.0, len(block.text) / 200)
 
 
 def free_wrapped_text(page: PageBlocks) -> None:
@@ -178,6 +189,8 @@ def free_wrapped_text(page: PageBlocks) -> None:
             block.tags -= sum(page.against.get(number, 0.0) for number in wrappers.intersection(block.around))
 
     free(page.wrappers)
+    written = [b.around for b in page.blocks if len(b.text) * (1 - b.linked) >= TOOL_TEXT] if page.tools else []
+    free(page.tools.intersection(set().union(*written)) - page.wrappers)
     lengths = Counter()
     for block in page.blocks:
         for number in page.articles.keys() & set(block.around):
@@ -193,7 +206,8 @@ def source_side(margins: list[float], edges: list[tuple[int, int, float]]) -> li
     """Which nodes stay with the source in a minimum cut.
 
     ``margins`` are the capacities to the source (above 0) or to the sink (below 0);
-    ``edges`` (a, b, capacity) hold in both directions. Shortest augmenting paths.
+    ``edges`` (a, b, capacity) hold in both directions. Each pass fills all shortest ways from
+    the source to the sink, so the time grows with the number of nodes, not with its square.
     """
     room: list[dict[int, float]] = [{} for _ in margins]
     for a, b, capacity in edges:
@@ -201,28 +215,41 @@ def source_side(margins: list[float], edges: list[tuple[int, int, float]]) -> li
         room[b][a] = room[b].get(a, 0.0) + capacity
     left = list(margins)
     while True:
-        came = {i: -1 for i, m in enumerate(left) if m > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        distance = {i: 0 for i, m in enumerate(left) if m > LEAST_FLOW}
+        starts, queue = list(distance), deque(distance)
+        while queue:
             a = queue.popleft()
             for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-9:
-                        end = b
-                        break
+                if capacity > LEAST_FLOW and b not in distance:
+                    distance[b] = distance[a] + 1
                     queue.append(b)
-        if end < 0:
-            return [i in came for i in range(len(margins))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not any(left[i] < -LEAST_FLOW for i in distance):
+            return [i in distance for i in range(len(margins))]
+        onward = {i: list(room[i]) for i in distance}
+        for start in starts:
+            path = [start]
+            while path and left[start] > LEAST_FLOW:
+                a = path[-1]
+                if left[a] < -LEAST_FLOW:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(left[start], -left[a], *(room[x][y] for x, y in steps))
+                    left[start] -= flow
+                    left[a] += flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    full = next((i for i, (x, y) in enumerate(steps) if room[x][y] <= LEAST_FLOW), len(steps))
+                    del path[full + 1 :]
+                    continue
+                ways = onward[a]
+                while ways and not (room[a][ways[-1]] > LEAST_FLOW and distance[ways[-1]] == distance[a] + 1):
+                    ways.pop()
+                if ways:
+                    path.append(ways[-1])
+                else:
+                    path.pop()
+                    if path:
+                        onward[path[-1]].pop()  # it led nowhere
 
 
 def main_text(html: str | None) -> str:
@@ -238,7 +265,8 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLING))
         last[block.parent] = i
-    keep = source_side([margin(b) for b in blocks], edges)
+    prior = PRIOR if page.articles or page.wrappers else PLAIN_PRIOR
+    keep = source_side([margin(b, prior) for b in blocks], edges)
     return "\n".join(b.text for b, kept in zip(blocks, keep) if kept)
 
 
