@@ -62,7 +62,11 @@ def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def line_templates(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, least_documents: int) -> DataFrame:
-    """doc, line, template, exact: each document's distinct lines and what they are a case of, or (exact) word for word."""
+    """doc, line, template, exact, known: each document's distinct lines and what they are a case of, or (exact) word for word.
+
+    A frequent line that is also a case of other templates has rows for these in its first
+    document only, with the number of its documents in ``known`` (0 elsewhere).
+    """
     parsed = parsed_lines(docs, id_col, text_col)
     keys = staged(spark, parsed.select("doc", "leaf", "line", "exact").distinct(), "line-keys")
     seen = keys.select("doc", "leaf", "line").distinct()
@@ -75,11 +79,11 @@ def line_templates(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
     texts = (
         parsed.select("doc", "leaf", "line", "words")
         .join(compared, (F.col("line") == F.col("key")) & F.col("doc").eqNullSafe(F.col("one")))
-        .groupBy("leaf", "line", "n").agg(F.first("words").alias("words"))
+        .groupBy("leaf", "line", "n", "one").agg(F.first("words").alias("words"))
     )
     words = staged(
         spark,
-        texts.select("leaf", "line", "n", F.posexplode(F.split("words", " ")).alias("place", "word"))
+        texts.select("leaf", "line", "n", "one", F.posexplode(F.split("words", " ")).alias("place", "word"))
         .withColumn("word", F.xxhash64("word")),
         "line-words",
     )
@@ -98,17 +102,20 @@ def line_templates(spark: SparkSession, docs: DataFrame, id_col: str, text_col:
         "line-general",
     )
     # A frequent line is a case of a template if it has the same words at the template's places.
-    frequent = words.where(F.col("n") >= least_documents).select("leaf", "line", "place", constant.alias("constant"))
-    frequent = frequent.groupBy("leaf", "line").agg(F.map_from_entries(F.collect_list(F.struct("place", "constant"))).alias("constants"))
+    # Its other documents lose it anyway, so only the first one is carried along.
+    frequent = words.where(F.col("n") >= least_documents).groupBy("leaf", "line", "n", "one").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", constant))).alias("constants")
+    )
     total = F.aggregate("places", F.lit(0).cast("long"), lambda all_, place: all_ + F.element_at("constants", place))
     cases = (
-        frequent.join(general.select("leaf", "places").distinct(), "leaf").select("line", F.xxhash64("leaf", total).alias("general"))
-        .distinct().join(general.select("general").distinct(), "general", "left_semi")
+        frequent.join(general.select("leaf", "places").distinct(), "leaf")
+        .select(F.col("one").alias("doc"), "line", F.xxhash64("leaf", total).alias("general"), F.col("n").alias("known")).distinct()
+        .join(general.select("general").distinct(), "general", "left_semi")
     )
     own = seen.join(general.select("line", "general"), "line", "left").select("doc", "line", F.coalesce("general", "line").alias("template"))
-    also = seen.join(cases, "line").select("doc", "line", F.col("general").alias("template"))
-    exact = keys.where("exact is not null").select("doc", F.col("exact").alias("line"), F.col("exact").alias("template"))
-    return own.unionByName(also).withColumn("exact", F.lit(False)).unionByName(exact.distinct().withColumn("exact", F.lit(True)))
+    exact = keys.where("exact is not null").select("doc", F.col("exact").alias("line"), F.col("exact").alias("template")).distinct()
+    rows = own.withColumn("exact", F.lit(False)).unionByName(exact.withColumn("exact", F.lit(True))).withColumn("known", F.lit(0).cast("long"))
+    return rows.unionByName(cases.select("doc", "line", F.col("general").alias("template"), F.lit(False).alias("exact"), "known"))
 
 
 def drop_recurring_lines(
@@ -120,7 +127,7 @@ def drop_recurring_lines(
     found = staged(spark, line_templates(spark, docs, id_col, text_col, least_documents), "line-templates")
     recurring = (
         found.groupBy("template").agg(
-            (F.count_distinct("doc") + F.max(F.col("doc").isNull().cast("int"))).alias("n"), F.min("doc").alias("first"),
+            F.greatest(F.count_distinct("doc") + F.max(F.col("doc").isNull().cast("int")), F.max("known")).alias("n"), F.min("doc").alias("first"),
             F.bool_and("exact").alias("exact"),
         )
         .where((F.col("n") >= least_documents) | F.col("exact") & (F.col("n") >= 2)).drop("exact")
@@ -130,20 +137,23 @@ def drop_recurring_lines(
         found.join(recurring, "template").where(~F.col("doc").eqNullSafe(F.col("first")))
         .groupBy("doc").agg(F.collect_set("line").alias(dropped_name)).withColumnRenamed("doc", free_name(docs, "doc"))
     )
-    lines = F.split(F.col(text_col), "\n")
-
-    def stays(line: Column) -> Column:
-        line = F.trim(single_spaced(line))
-        return ~F.array_contains(dropped_name, line_key(line)) & ~F.array_contains(dropped_name, exact_key(line))
-
-    kept = F.filter(lines, stays)
     joined = docs.join(dropped, F.col(id_col).eqNullSafe(F.col(dropped.columns[0])), "left")
-    text = F.when(F.col(dropped_name).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    n_kept = F.when(F.col(dropped_name).isNull(), F.size(lines)).otherwise(F.size(kept))
+    # Each in a column of its own, so that no line is prepared or looked up twice.
+    plain_name, kept_name = free_name(joined, "plain"), free_name(joined, "kept")
+    lines, plain, kept = F.split(F.col(text_col), "\n"), F.col(plain_name), F.col(kept_name)
+    some = F.col(dropped_name).isNotNull()
+    keys = F.transform(F.split(single_spaced(F.col(text_col)), "\n"), F.trim)
+
+    def stays(line: Column, place: Column) -> Column:
+        own = F.get(plain, place)
+        return ~F.array_contains(dropped_name, line_key(own)) & ~F.array_contains(dropped_name, exact_key(own))
+
+    prepared = joined.withColumn(plain_name, F.when(some, keys)).withColumn(kept_name, F.when(some, F.filter(lines, stays)))
+    text = F.when(some, F.array_join(kept, "\n")).otherwise(F.col(text_col))
     columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
     n_lines = F.coalesce(F.when(F.col(text_col).isNotNull(), F.size(lines)), F.lit(0))
-    out = joined.select(
-        *columns, n_lines.alias(lines_name), F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines) - n_kept).alias(count_name)
+    out = prepared.select(
+        *columns, n_lines.alias(lines_name), F.when(some & F.col(text_col).isNotNull(), F.size(lines) - F.size(kept)).otherwise(0).alias(count_name)
     )
     return out, lines_name, count_name
 
