@@ -60,7 +60,7 @@ class QuadraticDiscriminant:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> QuadraticDiscriminant:
-        """A class without rows gets the mean and covariance of all; no rows at all give 0.5.
+        """If all rows have one class, every text is scored as that class; no rows at all give 0.5.
 
         ``weight`` (the same within a class) gives the classes their shares of the corpus.
         """
@@ -79,8 +79,8 @@ class QuadraticDiscriminant:
         model = cls(means, factors, np.array([1.0, 0.0]))
         if 0 < y.sum() < len(y):
             model.slope = logistic(model.margin(x)[:, None] / 10, y, weight) * np.array([0.1, 1.0])
-        elif not len(x):
-            model.slope = np.zeros(2)
+        else:  # nothing to tell apart: all texts get the class that was seen, or 0.5
+            model.slope = np.array([0.0, 0.0 if not len(y) else 5.0 if y[0] else -5.0])
         return model
 
     def margin(self, x: np.ndarray) -> np.ndarray:
