@@ -69,14 +69,18 @@ def mix(
     share: float = SHARE,
     max_epochs: float = MAX_EPOCHS,
     seed: int = 17,
+    drawn_by: Sequence[Column] = (),
 ) -> DataFrame:
-    """The ``row_key`` columns of every row, with size, source_size, target and taken."""
+    """The ``row_key`` columns of every row, with size, source_size, target and taken.
+
+    A row's place in its source's order is drawn from ``drawn_by``, or else from its key.
+    """
     keys = [F.col(k).alias(f"key{i}") for i, k in enumerate(row_key)]
     names = [f"key{i}" for i in range(len(keys))]
     sizes = staged(
         spark,
-        docs.select(*keys, F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"))
-        .withColumn("place", F.xxhash64(F.lit(seed), *names)),
+        docs.select(*keys, F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"),
+                    F.xxhash64(F.lit(seed), *(drawn_by or [F.col(k) for k in row_key])).alias("place")),
         "mixture-sizes",
     )
     targets = staged(spark, source_targets(sizes, weights, share, max_epochs), "mixture-targets")
@@ -107,14 +111,16 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def mixed_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` repeated or left out as the mix takes them, all columns as they were.
 
     The document in which a source's budget ends stays whole if at least half of it is taken.
+    Places are drawn by id and text, so that the mix does not depend on how the rows are stored; rows that
+    share both stand next to each other.
     """
     number = free_name(docs, "row")
     numbered = staged(spark, docs.withColumn(number, F.monotonically_increasing_id()), "mixture-rows")
-    copies = mix(spark, numbered, row_key=(number,)).select(
+    copies = mix(spark, numbered, (number,), text_col, drawn_by=(F.col(id_col), F.col(text_col))).select(
         number, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
     ).where("copies > 0").withColumnRenamed("copies", free_name(numbered, "copies"))
     repeated = numbered.join(copies, number)
