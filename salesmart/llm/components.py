@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.staging import staged
+from salesmart.llm.staging import discard, staged
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         new = staged(spark, small, "links-small")
         # A star: no node that hangs on another has anything hanging on it.
         done = new.join(new.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty()
+        discard(spark, pairs, large)
         pairs = new
         if done:
             break

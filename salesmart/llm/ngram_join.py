@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
 from salesmart.llm.shingles import BASE, mix, shingle_sets
-from salesmart.llm.staging import free_name, staged
+from salesmart.llm.staging import discard, free_name, staged
 
 # Documents are counted for tokens in this share of the hash range; the others stand behind them.
 COUNTED = 0.3
@@ -168,7 +168,10 @@ def verified(spark: SparkSession, pairs: DataFrame, first: DataFrame, sets: Data
     )
     both = pairs.join(side(sets, "a", "tokens"), "a").join(side(sets, "b", "tokens"), "b")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return both.where(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
+    similar = 100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)
+    links = staged(spark, both.where(similar).select("a", "b"), "near-links")
+    discard(spark, pairs)
+    return links
 
 
 def shared_tokens(rows: DataFrame, first: str) -> DataFrame:
@@ -196,10 +199,12 @@ def near_duplicates(
     own = marks.join(classes.select(F.col("first_row").alias("row")), "row", "left_semi")
     # A partner has at least this share of a set's size, and so asks for at least this many shared tokens.
     asked = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 20))
-    open_rows = shared_tokens(own, "first").groupBy("row", "n").agg(F.count("*").alias("common")).where(F.col("common") >= asked).select("row")
+    shared = shared_tokens(own, "first").groupBy("row", "n").agg(F.count("*").alias("common"))
+    open_rows = staged(spark, shared.where(F.col("common") >= asked).select("row"), "near-open")
     repeated = staged(spark, marks.groupBy(F.col("id").alias("of")).count().where("count > 1").select("of"), "near-repeated-ids")
     wanted = marks.join(open_rows, "row", "left_semi").select("row", "id", "mark", "s1", "s2")
     sets = staged(spark, whole_sets(wanted_texts(wanted, named.select("id", "mark", "text"), repeated), width), "near-sets")
+    discard(spark, open_rows, repeated)
     short = F.shiftright(F.shiftleft("token", 32), 32).cast("int")  # the low 32 bits, as in first_tokens
     frequent = most_frequent(sets.select(F.explode("tokens").alias("token")).select(short.alias("token"), F.lit(1).alias("n")))
     first = staged(spark, first_tokens(sets, frequent, percent), "near-first")
@@ -227,17 +232,21 @@ def near_duplicates(
             pairs = a.join(b, (F.col("ta") == F.col("tb")) & (F.col("ca") < F.col("cb")) & possible(percent))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = verified(spark, pairs, first, sets, percent)
-        links = staged(spark, found if links is None else links.unionByName(found), "near-links")
+        links = found if links is None else links.unionByName(found)
         merged = components(spark, links)
-        state = staged(
+        before, state = state, staged(
             spark, posted.select("row").distinct().join(merged.withColumnRenamed("node", "row"), "row", "left")
             .select("row", F.coalesce("component", "row").alias("component")), "near-state",
         )
+        if step:
+            discard(spark, before)
+    discard(spark, sets, first, posted)
     of_class = classes.join(state.withColumnRenamed("row", "first_row"), "first_row", "left").select(
         "n", "s1", "s2", F.coalesce("component", "first_row").alias("component")
     )
     rows = staged(spark, marks.select("id", "row", "n", "s1", "s2").join(of_class, ["n", "s1", "s2"], "left")
                   .select("id", "row", "n", F.coalesce("component", "row").alias("component")), "near-rows")
+    discard(spark, marks, classes, state)
     least = rows.groupBy("component").agg(F.min("id").alias("component_id"))
     return rows.join(least, "component").select("id", F.col("n").alias("n_shingles"), "component_id", "component", "row")
 
