@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import conform as conform_ops
 from salesmart.operators import enrich as enrich_ops
-from salesmart.operators import customers, feed_checks, incremental, marts, normalize, quality, reports, runlog
-from salesmart.plans import jobs, upkeep
+from salesmart.operators import customers, feed_checks, incremental, marts, normalize, products, quality, reports, runlog
+from salesmart.plans import jobs, lineage, upkeep
 from salesmart.plans.load_plan import SequentialLoadPlan
 from salesmart.plans.warehouse import FACT_TABLE, RUNS_TABLE, Warehouse
 from salesmart.schemas import MARTS
@@ -173,6 +173,11 @@ def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.redelivered_batches(tables.read_feed(spark, data_dir))
 
 
+def product_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines whose category or price contradicts what their product was sold as so far."""
+    return products.contradicting_lines(_typed(spark, data_dir), products.sales_history(_fact(spark, data_dir)))
+
+
 # fact table reports ------------------------------------------------------------------
 
 
@@ -406,6 +411,29 @@ def order_corrections_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table(FACT_TABLE)
 
 
+def feed_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed; returns the stored table that says what became of every line."""
+    wh = _fresh_warehouse(spark, data_dir, "lineage")
+    feed = tables.read_feed(spark, data_dir)
+    lineage.record_lineage(wh, feed, tables.read_feed_files(spark, data_dir))
+    jobs.LoadJob(wh, gated=True).run(feed)
+    return wh.table(lineage.LINEAGE)
+
+
+def file_withdrawal(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Load the feed, then take one file back: the third that passed the gate, unless named."""
+    wh = _fresh_warehouse(spark, data_dir, "withdrawal")
+    feed = tables.read_feed(spark, data_dir)
+    lineage.record_lineage(wh, feed, tables.read_feed_files(spark, data_dir))
+    records = jobs.LoadJob(wh, gated=True).run(feed)
+    passed = [r["batch_id"] for r in records if r["quality_status"] == "PASS"]
+    if batch_id is None and passed:
+        batch_id = passed[:3][-1]
+    if batch_id is not None:
+        lineage.withdraw_file(wh, feed, batch_id)
+    return wh.table(FACT_TABLE)
+
+
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then merge the small files that its appends left in each day."""
     wh = _fresh_warehouse(spark, data_dir, "compaction")
