@@ -220,3 +220,18 @@ def test_audit_report_has_one_row_per_file(spark, small_dir):
         assert (r["quality_status"], r["source_records"], r["new_records"]) == (plan["status"], plan["source_records"], plan["new_records"] or 0)
         assert (r["status"], r["load_status"]) == (("SUCCESS", "SUCCESS") if passed else ("FAILED", "NOT_RUN"))
         assert (r["error_message"] is None) == passed and r["finished_at"] >= r["started_at"]
+
+
+def test_more_files_need_no_more_spark_jobs(spark):
+    def jobs_for(files):
+        lines = [[(10 * n + k, *CLEAN[k][1:]) for k in range(3)] for n in range(files)]
+        rows = [r for n, file in enumerate(lines) for r in feed_rows(file, n, dt.datetime(2025, 3, 5) + dt.timedelta(hours=n))]
+        wh, group = fresh(spark, [fact_row(1000, "2025-03-01")]), uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "load")
+        records = jobs.LoadJob(wh).run(feed_df(spark, rows))
+        spark.sparkContext.setJobGroup("", "")
+        assert [r["fact_rows_after"] for r in records] == [1 + 3 * (n + 1) for n in range(files)]
+        assert wh.mart_versions().count() == 4 * files
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(12) <= jobs_for(2) + 5
