@@ -235,3 +235,9 @@ def test_more_files_need_no_more_spark_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(12) <= jobs_for(2) + 5
+
+
+def test_the_dry_run_has_read_the_feed_when_it_returns(spark, small_dir):
+    report = queries.warehouse_refresh_plan(spark, small_dir)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "InMemoryTableScan" not in plan
