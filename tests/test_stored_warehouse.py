@@ -13,7 +13,7 @@ from fixtures import CLEAN, fact_df, fact_row, feed_df, feed_rows
 from salesmart import queries
 from salesmart.operators import marts
 from salesmart.plans import jobs
-from salesmart.plans.warehouse import AUDIT_TABLE, FACT_TABLE, Warehouse
+from salesmart.plans.warehouse import AUDIT_TABLE, FACT_TABLE, LISTING_TASKS, Warehouse
 from salesmart.session import new_run_dir
 
 DAY = dt.date(2025, 1, 2)
@@ -116,3 +116,10 @@ def test_a_second_application_goes_on_with_the_stored_tables(spark, wh):
 def test_appending_arranged_rows_needs_no_shuffle(wh):
     rows = wh._clustered(wh.table(FACT_TABLE), arranged=True)
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_folders_are_listed_by_few_tasks(spark):
+    spark.conf.unset(LISTING_TASKS)
+    root = new_run_dir(spark, "listing")
+    Warehouse(spark, f"listing_{root[-12:]}", root)
+    assert int(spark.conf.get(LISTING_TASKS)) <= 32
