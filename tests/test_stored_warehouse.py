@@ -118,6 +118,16 @@ def test_appending_arranged_rows_needs_no_shuffle(wh):
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_versions_of_one_load_share_their_files(spark, wh):
+    start = dt.datetime(2025, 3, 5)
+    rows = [row for n in range(20) for row in feed_rows([(1000 + n, *CLEAN[0][1:])], 10 + n, start + dt.timedelta(hours=n))]
+    jobs.LoadJob(wh).run(feed_df(spark, rows))
+    versions = wh.mart_versions().where("mart = 'store'").orderBy("version").collect()
+    assert [v.order_count for v in versions] == [*range(9, 30)]
+    stored = [f for _, _, files in os.walk(f"{wh.root.removeprefix('file:')}/marts") for f in files if f.endswith(".parquet")]
+    assert len(stored) < 4 * 20
+
+
 def test_daily_folders_are_listed_by_few_tasks(spark):
     spark.conf.unset(LISTING_TASKS)
     root = new_run_dir(spark, "listing")
