@@ -241,3 +241,15 @@ def test_the_dry_run_has_read_the_feed_when_it_returns(spark, small_dir):
     report = queries.warehouse_refresh_plan(spark, small_dir)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan and "InMemoryTableScan" not in plan
+
+
+def test_new_lines_are_planned_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    lines = spark.range(100).mapInPandas(counted, "id long")
+    assert jobs._stage(lines, f"{new_run_dir(spark, 'stage')}/lines", spark).count() == 100 == rows.value
