@@ -253,3 +253,11 @@ def test_new_lines_are_planned_once(spark):
 
     lines = spark.range(100).mapInPandas(counted, "id long")
     assert jobs._stage(lines, f"{new_run_dir(spark, 'stage')}/lines", spark).count() == 100 == rows.value
+
+
+def test_a_stop_point_without_a_number_is_the_middle_file_that_appends(spark, sequence_feed):
+    wh = fresh(spark)
+    with pytest.raises(jobs.JobStopped, match="batch 3, after_append"):
+        jobs.LoadJob(wh, stop_at=(None, "after_append")).run(sequence_feed)
+    records = jobs.LoadJob(wh, stop_at=(None, "after_append")).run(sequence_feed)
+    assert [r["new_records"] for r in records if r["status"] == "SUCCESS"] == [0, 0, 0]
