@@ -106,3 +106,19 @@ def test_lines_that_contradict_their_product(spark):
     ]
     found = products.contradicting_lines(normalize.normalize_types(feed_df(spark, feed_rows(lines, 1))), history)
     assert {r.line_no: r.findings for r in found.collect()} == {2: ["price"], 4: ["category", "price"], 5: ["category"]}
+
+
+def test_lineage_types_the_feed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    feed = feed_df(spark, feed_rows(CLEAN, 10, dt.datetime(2025, 3, 5)))
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    wh = jobs.prepare_warehouse(spark, f"tests/{uuid.uuid4().hex}", fact_df(spark, [fact_row(100, "2025-03-01")]))
+    files = spark.createDataFrame([(10, "a")], "batch_id long, source_uri string")
+    assert lineage.record_lineage(wh, feed.mapInPandas(counted, feed.schema), files).count() == len(CLEAN)
+    # Once for the lines, and for the order of the files.
+    assert read.value <= 3 * len(CLEAN)
