@@ -263,10 +263,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, all columns as they were.
 
     The row with the smallest id stays, of several with that id one. Texts without words have
-    no near copies and stay.
+    no near copies and stay. The result is written, and everything that led to it is deleted.
     """
     number = free_name(docs, "row")
     numbered = staged(spark, docs.withColumn(number, F.monotonically_increasing_id()), "near-docs")
     groups = near_duplicates(spark, numbered, row_col=number)
     kept = groups.groupBy("component").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias(number))
-    return numbered.join(kept.select(number), number, "left_semi").select(*docs.columns)
+    kept = staged(spark, kept.select(number), "near-kept")
+    out = staged(spark, numbered.join(kept, number, "left_semi").select(*docs.columns), "near-distinct")
+    discard(spark, numbered, kept)
+    return out

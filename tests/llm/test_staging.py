@@ -2,9 +2,12 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from salesmart.llm import exact_dedup, ngram_join
 from salesmart.llm.staging import SHUFFLE_CLEANUP, discard, staged
+from salesmart.session import work_dir
 
 
 def test_discarded_tables_leave_no_files(spark):
@@ -18,3 +21,17 @@ def test_discarded_tables_leave_no_files(spark):
     with pytest.raises(KeyError):
         discard(spark, spark.read.parquet(other))
     assert os.path.isdir(other)
+
+
+@pytest.mark.parametrize("stage", [exact_dedup.drop_exact_duplicates, ngram_join.drop_near_duplicates])
+def test_dropping_duplicates_leaves_no_other_copy_of_the_texts(spark, stage):
+    def copies():
+        found = (os.path.join(folder, f) for folder, _, files in os.walk(work_dir(spark).removeprefix("file:")) for f in files)
+        return {f for f in found if f.endswith(".parquet") and {"text", "body"} & set(pq.read_schema(f).names)}
+
+    before = copies()
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "others")], "doc_id long, text string")
+    kept = stage(spark, docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert {os.path.basename(f) for f in copies() - before} == {os.path.basename(f) for f in kept.inputFiles()}
