@@ -28,6 +28,8 @@ ANCHOR = 20
 # A filter of fixed size for the anchors that go on; a fuller one lets more of the others through.
 FILTER_BITS = 27
 BLOCK_BITS = 16
+# So many anchors with their surroundings leave a task at once: a batch of texts has many times more.
+ROWS_AT_ONCE = 20_000
 
 
 def rolling(data: np.ndarray, width: int) -> np.ndarray:
@@ -107,27 +109,38 @@ def shared_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
     return bits
 
 
+def surroundings(batch: pa.RecordBatch, bits: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``contexts`` for a batch of texts (id, mark, text), a bounded number at a time."""
+    def together(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["anchor", "id", "mark", "start", "around"])
+
+    rows = []
+    for doc, mark, text in zip(*((v.as_py() for v in c) for c in batch.columns)):
+        before = -1  # parts of a long text overlap
+        for offset, part in pieces(text, length):
+            at, hashes = anchors(part, length)
+            bit = hashes.astype(np.uint32) & np.uint32(2**FILTER_BITS - 1)
+            on = (bits[bit >> np.uint32(3)] >> (np.uint32(7) - (bit & np.uint32(7))).astype(np.uint8)) & np.uint8(1) > 0
+            for place, anchor in zip((at[on] + offset).tolist(), hashes[on].view(np.int64).tolist()):
+                if place <= before:
+                    continue
+                before, start = place, max(0, place - length + ANCHOR)
+                rows.append((anchor, doc, mark, start, text[start : place + length]))
+                if len(rows) == ROWS_AT_ONCE:
+                    yield together(rows)
+                    rows = []
+    if rows:
+        yield together(rows)
+
+
 def contexts(spark: SparkSession, docs: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
     """anchor, id, mark, start, around: the bytes of all windows about each anchor that is still in company."""
     shared = spark.sparkContext.broadcast(bits)
-    reach = length - ANCHOR
 
     def second_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for offset, part in pieces(text, length):
-                    at, hashes = anchors(part, length)
-                    bit = hashes.astype(np.uint32) & np.uint32(2**FILTER_BITS - 1)
-                    on = (shared.value[bit >> np.uint32(3)] >> (np.uint32(7) - (bit & np.uint32(7))).astype(np.uint8)) & np.uint8(1) > 0
-                    for place, anchor in zip((at[on] + offset).tolist(), hashes[on].view(np.int64).tolist()):
-                        start = max(0, place - reach)
-                        rows.append((anchor, doc, mark, start, text[start : place + length]))
-            rows = list(dict.fromkeys(rows))  # parts of a long text overlap
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["anchor", "id", "mark", "start", "around"],
-            )
+            yield from surroundings(batch, shared.value, length)
 
     return docs.select("id", "mark", "text").mapInArrow(second_digit, "anchor long, id long, mark long, start long, around binary")
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from salesmart.llm import (
     exact_dedup,
@@ -222,3 +223,16 @@ def test_rare_cases_of_a_frequent_line_go_too(spark):
     data = [(i, f"Welcome back to the forum {'Alice' if i < 20 else 'Bob'}", "a", 0) for i in range(23)]
     out, _, _ = line_templates.drop_recurring_lines(spark, spark.createDataFrame(data, SCHEMA))
     assert [r.doc_id for r in out.where("text != ''").collect()] == [0]
+
+
+def test_anchors_leave_a_task_in_small_batches(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", 300)  # long texts come in parts that overlap
+    text = " ".join(f"word{n}" for n in range(200)).encode()
+    texts = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array([0] * 5), pa.array([text] * 5)], names=["id", "mark", "text"])
+    every_anchor = np.full(2**repeated_passages.FILTER_BITS // 8, 255, dtype=np.uint8)
+    batches = list(repeated_passages.surroundings(texts, every_anchor, 50))
+    assert max(b.num_rows for b in batches) == 7
+    places, _ = repeated_passages.anchors(np.frombuffer(text, dtype=np.uint8), 50)
+    found = [(r["id"], r["start"]) for b in batches for r in b.to_pylist()]
+    assert found == [(n, max(0, p - 30)) for n in range(5) for p in places.tolist()]
