@@ -58,3 +58,10 @@ def test_sequential_plan_first_passing_batch_wins(spark):
     assert touched[(10, dt.date(2025, 3, 1))] == 1 and touched[(11, dt.date(2025, 3, 3))] == 2
     daily = {r["order_date"]: r["net_sales"] for r in plan.refreshed_daily_rows(fact).collect()}
     assert daily[dt.date(2025, 3, 2)] == Decimal("100.00")
+
+
+def test_a_kept_plan_counts_the_errors_of_its_files_once(spark):
+    plan = SequentialLoadPlan.from_feed(feed_df(spark, feed_rows(CLEAN, 1)), keep_lines=True)
+    assert plan.reports.count() == 1 and plan.reports.is_cached
+    plan.release()
+    assert not plan.reports.is_cached
