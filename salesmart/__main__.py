@@ -26,9 +26,10 @@ def main() -> None:
     parser.add_argument("--database", default="retail", help="catalog database for the tables")
     parser.add_argument("--files", type=int, help="load only the first so many source files")
     parser.add_argument("--master", help="Spark master; spark-submit's by default")
+    parser.add_argument("--shuffle-partitions", type=int, help="how many parts a shuffle has; Spark's default if not given")
     args = parser.parse_args()
 
-    spark = build_session("salesmart-load", args.master, extra={"spark.checkpoint.dir": f"{args.warehouse}/_work"})
+    spark = build_session("salesmart-load", args.master, args.shuffle_partitions, extra={"spark.checkpoint.dir": f"{args.warehouse}/_work"})
     warehouse = Warehouse(spark, args.database, args.warehouse)
     if not warehouse.exists(FACT_TABLE):
         warehouse.migrate_flat_fact(tables.read_fact(spark, args.data))

@@ -10,6 +10,7 @@ import pytest
 
 from fixtures import CLEAN, fact_df, fact_row, feed_df, feed_rows
 
+from salesmart import __main__ as command
 from salesmart import queries
 from salesmart.operators import marts
 from salesmart.plans import jobs
@@ -133,3 +134,17 @@ def test_daily_folders_are_listed_by_few_tasks(spark):
     root = new_run_dir(spark, "listing")
     Warehouse(spark, f"listing_{root[-12:]}", root)
     assert int(spark.conf.get(LISTING_TASKS)) <= 32
+
+
+def test_the_command_sets_how_many_parts_a_shuffle_has(monkeypatch):
+    asked = {}
+
+    def session(name, master=None, shuffle_partitions=None, extra=None):
+        asked.update(master=master, parts=shuffle_partitions)
+        raise InterruptedError
+
+    monkeypatch.setattr(command, "build_session", session)
+    monkeypatch.setattr(sys, "argv", ["salesmart", "--data", "d", "--warehouse", "w", "--master", "local[2]", "--shuffle-partitions", "7"])
+    with pytest.raises(InterruptedError):
+        command.main()
+    assert asked == {"master": "local[2]", "parts": 7}
