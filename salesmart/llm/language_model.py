@@ -48,8 +48,8 @@ PAIRS = 2048
 CONTEXTS = 1 + 2 * CLASSES + PAIRS
 # Word counts that every task holds; all others are joined.
 COMMON_WORDS = 300_000
-# Bytes and words that a task works on at a time.
-PIECE_BYTES, PIECE_WORDS = 1 << 22, 150_000
+# Bytes of texts, of words to be hashed, and words that a task works on at a time.
+TEXT_BYTES, PIECE_BYTES, PIECE_WORDS = 1 << 22, 1 << 20, 150_000
 # Words between two updates of a document's weights, their first value, and how fast they
 # and the last correction learn.
 STEP, WEIGHT, RATE, DRIFT = 16, 0.35, 0.002, 0.04
@@ -109,6 +109,20 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(_hashes(data, start, end), behind, END), np.insert(ending, behind, 0), sizes
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``TEXT_BYTES`` of text, at least one row each.
+
+    What is known about every byte and word takes many times the memory of the texts.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        i = 0
+        while i < len(ends):
+            j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + TEXT_BYTES, "right")))
+            yield batch.slice(i, j - i)
+            i = j
+
+
 def _lookup(keys: np.ndarray, sorted_keys: np.ndarray, values: np.ndarray, default: np.ndarray) -> np.ndarray:
     """The value of each key, or its default if it is not among the sorted ones."""
     if not len(sorted_keys):
@@ -182,7 +196,7 @@ def is_held_out() -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _pieces(batches):
         word, ending, _ = read_words(batch.column("text"))
         word, at, n = np.unique(word, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(ending[at]), pa.array(n)], ["word", "ending", "n"])
@@ -191,7 +205,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _class_counter(classes: Classes):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CONTEXTS * CLASSES, np.int64)
-        for batch in batches:
+        for batch in _pieces(batches):
             word, ending, sizes = read_words(batch.column("text"))
             symbols = classes.of(word, ending)
             for context in _contexts(symbols, sizes).T:
@@ -214,7 +228,7 @@ class Model:
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text what can be said without the rare words' counts, and those words."""
-        for batch in batches:
+        for batch in _pieces(batches):
             word, ending, sizes = read_words(batch.column("text"))
             symbols = self.classes.of(word, ending)
             n = _lookup(word, self.common, self.common_n, np.zeros(len(word), np.int64))

@@ -75,3 +75,22 @@ def test_words_do_not_depend_on_pieces(monkeypatch):
     assert all((a == b).all() for a, b in zip(whole, lm.read_words(texts)))
     assert whole[0][0] == whole[0][-2] and list(whole[2]) == [3, 1, 1, 51, 3]
     assert all((a == b).all() for a, b in zip(lm.read_words(texts[3:]), lm.read_words(pa.array(texts[3:].to_pylist()))))
+
+
+def test_long_batches_are_read_in_pieces(monkeypatch):
+    texts = ["one two", None, "", "three " * 30, "One", "four five six"] * 5
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+
+    def counts():
+        found = Counter()
+        for part in lm._count_words(iter([batch])):
+            for row in part.to_pylist():
+                found[row["word"], row["ending"]] += row["n"]
+        return found
+
+    whole, seen, read = counts(), [], lm.read_words
+    monkeypatch.setattr(lm, "TEXT_BYTES", 20)
+    monkeypatch.setattr(lm, "read_words", lambda t: seen.append(t.to_pylist()) or read(t))
+    assert counts() == whole
+    assert [t for part in seen for t in part] == texts
+    assert all(len(part) == 1 or sum(len(t or "") for t in part) <= 20 for part in seen)
