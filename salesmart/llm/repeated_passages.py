@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.shingles import BASE, BYTE_VALUES, CHUNK_BYTES, INVERSE, mix, powers
-from salesmart.llm.staging import staged
+from salesmart.llm.staging import discard, staged
 
 LENGTH = 50
 ANCHOR = 20
@@ -104,8 +104,11 @@ def shared_anchor_filter(docs: DataFrame, length: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["block", "bits"])
 
     size = 2**BLOCK_BITS // 8
-    for block, on in blocks.mapInArrow(packed, "block int, bits binary").toLocalIterator():  # the filter's size at most
+    # Written first: the shuffle of the anchors then ends here and does not lie beside the one of their surroundings.
+    written = staged(docs.sparkSession, blocks.mapInArrow(packed, "block int, bits binary"), "anchor-filter")
+    for block, on in written.toLocalIterator():  # the filter's size at most
         bits[block * size : (block + 1) * size] = np.frombuffer(on, dtype=np.uint8)
+    discard(docs.sparkSession, written)
     return bits
 
 

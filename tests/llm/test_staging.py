@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.llm import exact_dedup, ngram_join
+from salesmart.llm import exact_dedup, ngram_join, repeated_passages
 from salesmart.llm.staging import SHUFFLE_CLEANUP, discard, staged
 from salesmart.session import work_dir
 
@@ -35,3 +35,15 @@ def test_dropping_duplicates_leaves_no_other_copy_of_the_texts(spark, stage):
     kept = stage(spark, docs)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
     assert {os.path.basename(f) for f in copies() - before} == {os.path.basename(f) for f in kept.inputFiles()}
+
+
+def test_the_filter_of_anchors_leaves_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for d in manager.localDirs() for _, _, files in os.walk(d.getPath()) for f in files if f.startswith("shuffle_") and f.endswith(".data")}
+
+    docs = spark.createDataFrame([(i, "the same passage in all of these documents " * 3) for i in range(9)], "id long, text string")
+    docs, before = docs.select("id", docs.text.cast("binary").alias("text")), shuffled()
+    assert repeated_passages.shared_anchor_filter(docs, 50).any()
+    assert shuffled() <= before
