@@ -14,12 +14,14 @@ words take nothing. The result depends only on the rows, not on how they are sto
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.staging import free_name, staged
+from salesmart.llm.staging import free_name, numbered_among, staged
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -120,9 +122,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     """
     number = free_name(docs, "row")
     numbered = staged(spark, docs.withColumn(number, F.monotonically_increasing_id()), "mixture-rows")
-    copies = mix(spark, numbered, (number,), text_col, drawn_by=(F.col(id_col), F.col(text_col))).select(
-        number, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
-    ).where("copies > 0").withColumnRenamed("copies", free_name(numbered, "copies"))
-    repeated = numbered.join(copies, number)
-    times = copies.columns[1]
-    return repeated.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
+    taken = mix(spark, numbered, (number,), text_col, drawn_by=(F.col(id_col), F.col(text_col)))
+    copies = staged(spark, taken.select(number, F.round(F.col("taken") / F.nullif("size", F.lit(0))).alias("copies")), "mixture-copies")
+    # One pass over the texts for each time that a document may be taken, instead of a shuffle of them.
+    passes = [numbered_among(numbered, copies.where(F.col("copies") >= n), number) for n in range(1, math.ceil(MAX_EPOCHS) + 1)]
+    return reduce(DataFrame.unionByName, passes).select(*docs.columns)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
 from salesmart.llm.shingles import BASE, mix, shingle_sets
-from salesmart.llm.staging import discard, free_name, staged
+from salesmart.llm.staging import discard, free_name, numbered_among, staged
 
 # Documents are counted for tokens in this share of the hash range; the others stand behind them.
 COUNTED = 0.3
@@ -127,11 +127,11 @@ def wanted_texts(rows: DataFrame, texts: DataFrame, repeated: DataFrame) -> Data
 
 
 def whole_sets(texts: DataFrame, width: int) -> DataFrame:
-    """row, tokens: the whole sets of ``texts`` (row, s1, s2, text)."""
+    """row, tokens: the whole sets of ``texts`` (row, s1, s2, text), without those that s1 and s2 contradict."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, s1, s2, text = (c.to_pylist() for c in batch.columns)
-            found = [(r, s) for r, x, y, s in zip(rows, s1, s2, shingle_sets(text, width)) if fingerprint(s) == (x, y)]
+            found = [(r, s) for r, x, y, s in zip(rows, s1, s2, shingle_sets(text, width)) if x is None or fingerprint(s) == (x, y)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r for r, _ in found], pa.int64()), pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))],
                 names=["row", "tokens"],
@@ -201,10 +201,17 @@ def near_duplicates(
     asked = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 20))
     shared = shared_tokens(own, "first").groupBy("row", "n").agg(F.count("*").alias("common"))
     open_rows = staged(spark, shared.where(F.col("common") >= asked).select("row"), "near-open")
-    repeated = staged(spark, marks.groupBy(F.col("id").alias("of")).count().where("count > 1").select("of"), "near-repeated-ids")
-    wanted = marks.join(open_rows, "row", "left_semi").select("row", "id", "mark", "s1", "s2")
-    sets = staged(spark, whole_sets(wanted_texts(wanted, named.select("id", "mark", "text"), repeated), width), "near-sets")
-    discard(spark, open_rows, repeated)
+    if row_col:
+        unmarked = [F.lit(None).cast("long").alias(s) for s in ("s1", "s2")]
+        texts = numbered_among(named.select("row", "text"), open_rows, "row").select("row", *unmarked, "text")
+        sets = staged(spark, whole_sets(texts, width), "near-sets")
+    else:
+        # Numbers given here may differ when the documents are read again.
+        repeated = staged(spark, marks.groupBy(F.col("id").alias("of")).count().where("count > 1").select("of"), "near-repeated-ids")
+        wanted = marks.join(open_rows, "row", "left_semi").select("row", "id", "mark", "s1", "s2")
+        sets = staged(spark, whole_sets(wanted_texts(wanted, named.select("id", "mark", "text"), repeated), width), "near-sets")
+        discard(spark, repeated)
+    discard(spark, open_rows)
     short = F.shiftright(F.shiftleft("token", 32), 32).cast("int")  # the low 32 bits, as in first_tokens
     frequent = most_frequent(sets.select(F.explode("tokens").alias("token")).select(short.alias("token"), F.lit(1).alias("n")))
     first = staged(spark, first_tokens(sets, frequent, percent), "near-first")
@@ -270,6 +277,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     groups = near_duplicates(spark, numbered, row_col=number)
     kept = groups.groupBy("component").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias(number))
     kept = staged(spark, kept.select(number), "near-kept")
-    out = staged(spark, numbered.join(kept, number, "left_semi").select(*docs.columns), "near-distinct")
+    out = staged(spark, numbered_among(numbered, kept, number).select(*docs.columns), "near-distinct")
     discard(spark, numbered, kept)
     return out

@@ -5,8 +5,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.llm import exact_dedup, ngram_join, repeated_passages
-from salesmart.llm.staging import SHUFFLE_CLEANUP, discard, staged
+from salesmart.llm import exact_dedup, mixture, ngram_join, repeated_passages
+from salesmart.llm.staging import SHUFFLE_CLEANUP, discard, numbered_among, staged
 from salesmart.session import work_dir
 
 
@@ -37,6 +37,27 @@ def test_dropping_duplicates_leaves_no_other_copy_of_the_texts(spark, stage):
     assert {os.path.basename(f) for f in copies() - before} == {os.path.basename(f) for f in kept.inputFiles()}
 
 
+def test_rows_are_picked_by_number_without_a_shuffle_of_their_texts(spark):
+    numbers = [0, 1, 7, 8, 32_767, 32_768, 32_769, 2**33, 2**33 + 32_768, 5 * 2**33 + 9]
+    rows = spark.createDataFrame([(n, f"text {n}", None) for n in numbers], "row long, bits string, block int")
+    table, picked = staged(spark, rows.repartition(3), "staging-test"), numbers[1::2]
+    found = numbered_among(table, spark.createDataFrame([(n,) for n in picked], "row long"), "row")
+    assert found.columns == rows.columns and sorted(r.row for r in found.collect()) == picked
+    assert numbered_among(table, table.where("row < 0"), "row").count() == 0
+
+
+def test_documents_are_mixed_without_a_shuffle_of_their_texts(spark):
+    docs = spark.createDataFrame([(i, f"one two {i}", "ab"[i % 2]) for i in range(20)], "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to be broadcast
+    try:
+        mixed = mixture.mixed_documents(spark, docs)
+        assert mixed.count() == 30
+        assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_the_filter_of_anchors_leaves_no_shuffle_files(spark):
     manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
