@@ -148,3 +148,11 @@ def test_the_command_sets_how_many_parts_a_shuffle_has(monkeypatch):
     with pytest.raises(InterruptedError):
         command.main()
     assert asked == {"master": "local[2]", "parts": 7}
+
+
+def test_missing_marts_are_created_with_one_write_of_the_log(spark):
+    name = f"stored_{uuid.uuid4().hex[:8]}"
+    wh = Warehouse(spark, name, new_run_dir(spark, name))
+    assert len(wh.create_marts()) == 4 and wh.create_marts() == []
+    assert len(wh.log().inputFiles()) == 1
+    assert all(reopened(wh).exists(line.table) for line in wh.log().collect())
