@@ -68,3 +68,8 @@ def test_the_filter_of_anchors_leaves_no_shuffle_files(spark):
     docs, before = docs.select("id", docs.text.cast("binary").alias("text")), shuffled()
     assert repeated_passages.shared_anchor_filter(docs, 50).any()
     assert shuffled() <= before
+
+
+def test_texts_without_words_stay_out_of_the_mixed_documents(spark):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, "", "a"), (3, None, "b"), (4, " ", None)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in mixture.mixed_documents(spark, docs).collect()} == {1}
